@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.exprs import col
+from tillwise.functions.materialize import materialize
 
 BUCKET_ROWS = 2_000_000
 MAX_BUCKETS = 4096
@@ -92,7 +93,7 @@ def ordered_index(
     """Number all rows of ``df`` by the ascending key ``keys`` (ties broken
     arbitrarily but consistently), starting at ``start``; optionally add the
     running sum of column ``running`` up to and including each row."""
-    keyed = df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    keyed = materialize(df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])))
     n = keyed.count()
     bucket = _boundaries(keyed, n, bucket_rows) if n else F.lit(0)
     keyed = keyed.withColumn("_b", bucket)

@@ -120,6 +120,10 @@ def spending_segments(cleaned: DataFrame) -> DataFrame:
     return attach_scalars(means, th).select("user_id", "avg_item_price", segment_of(F.col("avg_item_price")).alias("segment"))
 
 
+def _band(segment: str, lo: F.Column, hi: F.Column) -> F.Column:
+    return F.struct(F.lit(segment).alias("segment"), lo.cast("double").alias("price_min"), hi.cast("double").alias("price_max"))
+
+
 def segment_price_bands(cleaned: DataFrame) -> DataFrame:
     """Price band and user count of each spending segment; 'high' reports the
     largest user mean as its top."""
@@ -129,10 +133,10 @@ def segment_price_bands(cleaned: DataFrame) -> DataFrame:
     bands = th.select(
         F.inline(
             F.array(
-                F.struct(F.lit("small").alias("segment"), F.lit(0.0).alias("price_min"), F.col("p25").alias("price_max")),
-                F.struct(F.lit("low_average"), F.col("p25"), F.col("p50")),
-                F.struct(F.lit("average"), F.col("p50"), F.col("p75")),
-                F.struct(F.lit("high"), F.col("p75"), F.col("m")),
+                _band("small", F.lit(0.0), F.col("p25")),
+                _band("low_average", F.col("p25"), F.col("p50")),
+                _band("average", F.col("p50"), F.col("p75")),
+                _band("high", F.col("p75"), F.col("m")),
             )
         )
     )
@@ -150,6 +154,16 @@ def profile_lines(cleaned: DataFrame) -> DataFrame:
     return loyal_part.unionByName(new_part.select(*loyal_part.columns))
 
 
+def user_status(cleaned: DataFrame) -> DataFrame:
+    """(user_id, is_loyal) of every customer with a cleaned line: loyal when
+    any of their lines is in the loyal cohort."""
+    return (
+        cleaned.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.bool_or(F.col("user_type") == "loyal").alias("is_loyal"))
+    )
+
+
 def user_profiles(cleaned: DataFrame) -> DataFrame:
     """Serving profile of each customer over both cohorts."""
     lines = profile_lines(cleaned)

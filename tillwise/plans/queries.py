@@ -19,8 +19,18 @@ from tillwise.operators import features as FT
 from tillwise.operators import models as M
 from tillwise.operators import pricing as P
 from tillwise.operators import segments as V
-from tillwise.sources.sheets import ingest_sheets
-from tillwise.sources.tables import read_pos_lines, read_table
+from tillwise.operators import candidates as G
+from tillwise.operators import serving as S
+from tillwise.operators.model import Model, fit
+from tillwise.operators.requests import route_users as _route_users
+from tillwise.operators.requests import validate_requests as _validate
+from tillwise.operators.rerank import rerank as _rerank
+from tillwise.operators.model import TABLES
+from tillwise.plans import jobs as J
+from tillwise.plans.folders import job_folder
+from tillwise.sources.sheets import ingest_sheets as _ingest_sheets
+from tillwise.sources.tables import read_pos_lines, read_table, table_path
+from tillwise.streaming import till_stream as ST
 
 STRICT_AS_OF = dt.datetime(2026, 1, 4)
 
@@ -65,8 +75,8 @@ def strict_clean(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_strict(pos_lines(spark, root), STRICT_AS_OF)
 
 
-def ingest_sheets_query(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_sheets(read_table(spark, root, "loyal_sheet"), read_table(spark, root, "new_sheet"))
+def ingest_sheet_exports(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_sheets(read_table(spark, root, "loyal_sheet"), read_table(spark, root, "new_sheet"))
 
 
 # ---------------------------------------------------------------- analytics
@@ -315,3 +325,191 @@ def user_confidence(spark: SparkSession, root: str) -> DataFrame:
 def als_model(spark: SparkSession, root: str) -> DataFrame:
     sig = signal_lines(spark, root)
     return M.als_model(FT.interactions(sig), FT.index_ids(sig))
+
+
+
+# ---------------------------------------------------------------- serving
+
+
+def stored_model(spark: SparkSession, root: str) -> Model:
+    """Model tables fitted on the cleaned lines, with the stored latent factors."""
+    return fit(
+        cleaned_lines(spark, root),
+        read_table(spark, root, "user_factors"),
+        read_table(spark, root, "item_factors"),
+    )
+
+
+def requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rec_requests")
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _validate(requests(spark, root)).drop("first_purchase_price")
+
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return _validate(requests(spark, root)).filter(F.col("valid"))
+
+
+def route_users(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    return _route_users(_valid(spark, root), model.status).select("request_id", "user_id", "route", "primary_model")
+
+
+def als_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return G.als_candidates(_valid(spark, root), stored_model(spark, root))
+
+
+def item_cf_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return G.item_cf_candidates(_valid(spark, root), stored_model(spark, root)).select(
+        "request_id", "rank", "item_id", "score", "confidence", "hits", "source"
+    )
+
+
+def popular_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return G.popular_candidates(_valid(spark, root), stored_model(spark, root))
+
+
+def _routed(spark: SparkSession, root: str, model: Model) -> DataFrame:
+    return _route_users(_valid(spark, root), model.status)
+
+
+def hybrid_candidates(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    return G.hybrid_candidates(_routed(spark, root, model), model)
+
+
+def single_model_candidates(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    return G.single_model_candidates(_routed(spark, root, model), model)
+
+
+def new_user_candidates(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    return G.new_user_candidates(_routed(spark, root, model), model)
+
+
+def rerank(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    routed = _routed(spark, root, model)
+    pools = (
+        G.hybrid_candidates(routed, model)
+        .unionByName(G.single_model_candidates(routed, model))
+        .unionByName(G.new_user_candidates(routed, model))
+    )
+    return _rerank(pools, routed, model)
+
+
+def cold_start(spark: SparkSession, root: str) -> DataFrame:
+    model = stored_model(spark, root)
+    return S.cold_start(_routed(spark, root, model), model)
+
+
+def recommend(spark: SparkSession, root: str) -> DataFrame:
+    return S.recommend(requests(spark, root), stored_model(spark, root))
+
+
+def recommend_nested(spark: SparkSession, root: str) -> DataFrame:
+    return S.recommend_nested(recommend(spark, root))
+
+
+def visitor_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return S.visitor_recommendations(requests(spark, root), stored_model(spark, root))
+
+
+def similar_items(spark: SparkSession, root: str) -> DataFrame:
+    return S.similar_items(read_table(spark, root, "similar_requests"), stored_model(spark, root))
+
+
+def basket_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return S.basket_recommendations(read_table(spark, root, "basket_requests"), stored_model(spark, root))
+
+
+def popular_items(spark: SparkSession, root: str) -> DataFrame:
+    return S.popular_items(stored_model(spark, root))
+
+
+def user_info(spark: SparkSession, root: str) -> DataFrame:
+    return S.user_info(requests(spark, root), stored_model(spark, root))
+
+
+def item_info(spark: SparkSession, root: str) -> DataFrame:
+    return S.item_info(read_table(spark, root, "similar_requests"), stored_model(spark, root))
+
+
+def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    return S.user_directory(FT.user_profiles(cleaned_lines(spark, root)))
+
+
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    return S.user_history(requests(spark, root), pos_lines(spark, root))
+
+
+def model_stats(spark: SparkSession, root: str) -> DataFrame:
+    return S.model_stats(cleaned_lines(spark, root), stored_model(spark, root))
+
+
+# ---------------------------------------------------------------- jobs with written artifacts
+
+
+def ingest_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_sheet_exports(spark, root)
+
+
+def clean_exports(spark: SparkSession, root: str) -> DataFrame:
+    return J.clean_exports(
+        read_table(spark, root, "loyal_sheet"), read_table(spark, root, "new_sheet"), job_folder(spark, "clean_exports")
+    )
+
+
+def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return J.prepare_training_set(pos_lines(spark, root), job_folder(spark, "prepare_training_set"))
+
+
+def resume_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return J.resume_training_set(pos_lines(spark, root), job_folder(spark, "resume_training_set"))
+
+
+def train_models(spark: SparkSession, root: str) -> DataFrame:
+    return J.train_models(cleaned_lines(spark, root), job_folder(spark, "train_models"))
+
+
+def reload_models(spark: SparkSession, root: str) -> DataFrame:
+    """Save the model with the stored factors, load it back, and list the rows
+    of every table that serving reads."""
+    folder = job_folder(spark, "reload_models")
+    J.save_model(stored_model(spark, root), folder, cleaned_lines(spark, root))
+    loaded = J.load_model(spark, folder)
+    parts = [loaded.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name in TABLES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return J.rfm_segmentation(analytics_lines(spark, root), job_folder(spark, "rfm_segmentation"))
+
+
+def spending_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return J.spending_segmentation(analytics_lines(spark, root), job_folder(spark, "spending_segmentation"))
+
+
+def _line_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    path = table_path(root, "pos_lines")
+    if J.is_dir(spark, path):
+        return path, None
+    return root, "pos_lines.parquet"
+
+
+def stream_clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "stream_clean_lines")
+    source, glob = _line_source(spark, root)
+    return ST.stream_clean_lines(spark, source, f"{folder}/cleaned", f"{folder}/checkpoint", glob=glob)
+
+
+def stream_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "stream_item_sales")
+    source, glob = _line_source(spark, root)
+    return ST.stream_item_sales(spark, source, f"{folder}/out", f"{folder}/checkpoint", glob=glob)
