@@ -113,10 +113,10 @@ def segment_of(mean: F.Column) -> F.Column:
     )
 
 
-def spending_segments(cleaned: DataFrame) -> DataFrame:
+def spending_segments(cleaned: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
     """Quartile segment of each loyal customer's mean item price."""
     means = user_mean_prices(cleaned)
-    th = segment_thresholds(means)
+    th = segment_thresholds(means) if thresholds is None else thresholds
     return attach_scalars(means, th).select("user_id", "avg_item_price", segment_of(F.col("avg_item_price")).alias("segment"))
 
 
@@ -124,12 +124,14 @@ def _band(segment: str, lo: F.Column, hi: F.Column) -> F.Column:
     return F.struct(F.lit(segment).alias("segment"), lo.cast("double").alias("price_min"), hi.cast("double").alias("price_max"))
 
 
-def segment_price_bands(cleaned: DataFrame) -> DataFrame:
+def segment_price_bands(
+    cleaned: DataFrame, segments: DataFrame | None = None, thresholds: DataFrame | None = None
+) -> DataFrame:
     """Price band and user count of each spending segment; 'high' reports the
     largest user mean as its top."""
-    segs = spending_segments(cleaned)
+    th = segment_thresholds(user_mean_prices(cleaned)) if thresholds is None else thresholds
+    segs = spending_segments(cleaned, th) if segments is None else segments
     counts = segs.groupBy("segment").agg(F.count(F.lit(1)).alias("user_count"))
-    th = segment_thresholds(user_mean_prices(cleaned))
     bands = th.select(
         F.inline(
             F.array(
@@ -164,7 +166,7 @@ def user_status(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def user_profiles(cleaned: DataFrame) -> DataFrame:
+def user_profiles(cleaned: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """Serving profile of each customer over both cohorts."""
     lines = profile_lines(cleaned)
     prof = lines.groupBy("user_id").agg(
@@ -176,7 +178,7 @@ def user_profiles(cleaned: DataFrame) -> DataFrame:
         F.min("ticket_datetime").alias("first_purchase"),
         F.max("ticket_datetime").alias("last_purchase"),
     )
-    segs = spending_segments(cleaned).select("user_id", F.col("segment").alias("_seg"))
+    segs = (spending_segments(cleaned) if segments is None else segments).select("user_id", F.col("segment").alias("_seg"))
     return prof.join(segs, "user_id", "left").select(
         "user_id",
         "is_loyal",

@@ -23,6 +23,8 @@ TABLES = [
     "similarity",
     "item_confidence",
     "user_confidence",
+    "thresholds",
+    "segments",
     "profiles",
     "status",
     "user_items",
@@ -112,15 +114,20 @@ def fit(
         "similarity": lambda: M.copurchase_similarity(model.table("_signal"), p),
         "item_confidence": lambda: M.item_confidence(model.table("popularity"), model.table("similarity")),
         "user_confidence": lambda: M.user_confidence(model.table("_signal")),
-        "profiles": lambda: FT.user_profiles(cleaned),
+        "thresholds": lambda: FT.segment_thresholds(FT.user_mean_prices(cleaned)),
+        "segments": lambda: FT.spending_segments(cleaned, model.table("thresholds")),
+        "profiles": lambda: FT.user_profiles(cleaned, model.table("segments")),
         "status": lambda: FT.user_status(cleaned),
         "user_items": lambda: FT.user_items(cleaned),
-        "bands": lambda: FT.segment_price_bands(cleaned),
+        "bands": lambda: FT.segment_price_bands(cleaned, model.table("segments"), model.table("thresholds")),
         "cycles": lambda: FT.repurchase_cycles(model.table("_signal"), p),
         "user_factors": user_f,
         "item_factors": item_f,
     }
-    built = {name: (lambda b=b: materialize(b())) for name, b in builders.items() if not name.startswith("_")}
-    built.update({name: b for name, b in builders.items() if name.startswith("_")})
+    given = {"user_factors", "item_factors"} if not train_als else set()
+    built = {
+        name: (lambda b=b: materialize(b())) if not (name.startswith("_") or name in given) else b
+        for name, b in builders.items()
+    }
     model = Model(built)
     return model

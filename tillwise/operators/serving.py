@@ -131,12 +131,7 @@ def recommend(req: DataFrame, model: Model, p: Params = DEFAULT) -> DataFrame:
     Invalid requests give no rows (``validate_requests`` reports why)."""
     valid = validate_requests(req, p).filter(F.col("valid"))
     routed = route_users(valid, model.status).persist()
-    pools = (
-        G.hybrid_candidates(routed, model, p)
-        .unionByName(G.single_model_candidates(routed, model, p))
-        .unionByName(G.new_user_candidates(routed, model, p))
-    )
-    personal = rerank(pools, routed, model, p)
+    personal = rerank(G.all_pools(routed, model, p), routed, model, p)
     anonymous = cold_start(routed, model, p)
     recs = price_filter(personal.unionByName(anonymous), routed)
     recs = top_k(recs, ["request_id"], [F.col("rank")], _MAX_N, name="_r").withColumn("rank", F.col("_r").cast("int")).drop("_r")

@@ -162,6 +162,8 @@ MODEL_SCHEMAS = {
     "profiles": "user_id string, is_loyal boolean, avg_item_price double, median_item_price double, total_purchases bigint, "
     "unique_items bigint, segment string, first_purchase timestamp_ntz, last_purchase timestamp_ntz",
     "status": "user_id string, is_loyal boolean",
+    "thresholds": "p25 double, p50 double, p75 double, m double, users bigint",
+    "segments": "user_id string, avg_item_price double, segment string",
     "user_items": "user_id string, item_id string, last_purchase timestamp_ntz",
     "bands": "segment string, price_min double, price_max double, user_count bigint",
     "cycles": "item_id string, avg_cycle_days double, median_cycle_days double, min_cycle_days double, "

@@ -393,12 +393,7 @@ def new_user_candidates(spark: SparkSession, root: str) -> DataFrame:
 def rerank(spark: SparkSession, root: str) -> DataFrame:
     model = stored_model(spark, root)
     routed = _routed(spark, root, model)
-    pools = (
-        G.hybrid_candidates(routed, model)
-        .unionByName(G.single_model_candidates(routed, model))
-        .unionByName(G.new_user_candidates(routed, model))
-    )
-    return _rerank(pools, routed, model)
+    return _rerank(G.all_pools(routed, model), routed, model)
 
 
 def cold_start(spark: SparkSession, root: str) -> DataFrame:
