@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tillwise.functions.exprs import nan_to_null, null_count, round_half_up
 from tillwise.functions.ranks import asc, desc, ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
+from tillwise.operators.cleaning import ANALYTICS_LINES_SQL as _AL
 from tillwise.sources.tables import LINE_COLUMNS
 
 COHORTS = ["loyal", "new"]
@@ -381,3 +382,100 @@ def approx_dataset_summary(lines: DataFrame, lg_k: int = 21) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("pairs"),
     )
     return out.select("user_type", *[F.col(c).cast("bigint") for c in ["lines", "users", "items", "tickets", "pairs"]])
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+_PRICE = "CASE WHEN isnan(item_price) THEN NULL ELSE item_price END"
+
+
+def _round2(x: str) -> str:
+    """Half-up rounding of the shortest decimal form of a double, as Spark's round does."""
+    return f"round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 2)::DOUBLE"
+
+DATASET_SUMMARY_SQL = f"""
+SELECT user_type, count(*)::BIGINT AS lines, count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT item_id)::BIGINT AS items,
+       count(DISTINCT ticket_number)::BIGINT AS tickets, min(ticket_datetime) AS first_datetime, max(ticket_datetime) AS last_datetime,
+       count(*) / nullif(count(DISTINCT user_id), 0)::DOUBLE AS lines_per_user,
+       count(*) / nullif(count(DISTINCT ticket_number), 0)::DOUBLE AS lines_per_ticket,
+       min({_PRICE}) AS price_min, max({_PRICE}) AS price_max, avg({_PRICE}) AS price_mean,
+       sum((pos_number IS NULL)::INT + (ticket_number IS NULL)::INT + (ticket_datetime IS NULL)::INT + (ticket_amount IS NULL)::INT
+           + (user_id IS NULL)::INT + (item_id IS NULL)::INT + (units_sold IS NULL)::INT
+           + (item_price IS NULL OR isnan(item_price))::INT + (user_type IS NULL)::INT)::BIGINT AS null_cells
+FROM ({_AL}) a GROUP BY user_type
+"""
+
+ITEM_ACTIVITY_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, item_id)::INT AS rank, item_id, count(DISTINCT user_id)::BIGINT AS buyers,
+         count(*)::BIGINT AS lines, sum(units_sold)::BIGINT AS units, {_round2(f'avg({_PRICE})')} AS avg_price
+  FROM ({_AL}) a WHERE user_type = 'loyal' AND item_id IS NOT NULL GROUP BY item_id) t
+WHERE rank <= 20
+"""
+
+ITEM_OVERLAP_SQL = f"""
+WITH f AS (SELECT item_id, bool_or(user_type = 'loyal') AS l, bool_or(user_type = 'new') AS n
+           FROM ({_AL}) a WHERE item_id IS NOT NULL GROUP BY item_id),
+c AS (SELECT count(*) FILTER (WHERE l AND n) AS common, count(*) FILTER (WHERE l AND NOT n) AS loyal_only,
+             count(*) FILTER (WHERE n AND NOT l) AS new_only, count(*) AS union_items, count(*) FILTER (WHERE n) AS new_items FROM f)
+SELECT common::BIGINT AS common, loyal_only::BIGINT AS loyal_only, new_only::BIGINT AS new_only, union_items::BIGINT AS union_items,
+       common / nullif(union_items, 0)::DOUBLE AS common_share, loyal_only / nullif(union_items, 0)::DOUBLE AS loyal_only_share,
+       new_only / nullif(union_items, 0)::DOUBLE AS new_only_share, common / nullif(new_items, 0)::DOUBLE AS common_share_of_new
+FROM c
+"""
+
+PRICE_BANDS_SQL = f"""
+WITH b AS (
+  SELECT user_type, CASE WHEN item_price <= 2 THEN 'Budget ($0-2)' WHEN item_price <= 5 THEN 'Mid-Low ($2-5)'
+                         WHEN item_price <= 10 THEN 'Mid ($5-10)' WHEN item_price <= 20 THEN 'Mid-High ($10-20)'
+                         ELSE 'Premium ($20+)' END AS band
+  FROM ({_AL}) a WHERE item_price IS NOT NULL AND NOT isnan(item_price)),
+g AS (SELECT * FROM (VALUES ('loyal'), ('new')) t(user_type)
+      CROSS JOIN (VALUES ('Budget ($0-2)'), ('Mid-Low ($2-5)'), ('Mid ($5-10)'), ('Mid-High ($10-20)'), ('Premium ($20+)')) s(band))
+SELECT g.user_type, g.band, count(b.band)::BIGINT AS lines FROM g LEFT JOIN b USING (user_type, band) GROUP BY g.user_type, g.band
+"""
+
+SPARSITY_SQL = f"""
+SELECT user_type, count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT item_id)::BIGINT AS items,
+       count(DISTINCT (user_id, item_id))::BIGINT AS pairs,
+       (count(DISTINCT user_id) * count(DISTINCT item_id))::BIGINT AS possible,
+       count(DISTINCT (user_id, item_id)) / (count(DISTINCT user_id) * count(DISTINCT item_id))::DOUBLE AS density,
+       1 - count(DISTINCT (user_id, item_id)) / (count(DISTINCT user_id) * count(DISTINCT item_id))::DOUBLE AS sparsity
+FROM ({_AL}) a WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY user_type
+"""
+
+COPURCHASE_PAIRS_SQL = f"""
+WITH base AS (SELECT * FROM ({_AL}) a WHERE user_type = 'loyal' AND item_id IS NOT NULL AND ticket_number IS NOT NULL),
+ok AS (SELECT ticket_number FROM base GROUP BY ticket_number HAVING count(*) BETWEEN 2 AND 50),
+items AS (SELECT DISTINCT ticket_number, item_id FROM base WHERE ticket_number IN (SELECT ticket_number FROM ok)),
+pairs AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS tickets
+          FROM items a JOIN items b ON a.ticket_number = b.ticket_number AND a.item_id < b.item_id GROUP BY 1, 2)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY tickets DESC, item_a, item_b)::INT AS rank, item_a, item_b, tickets::BIGINT AS tickets
+               FROM pairs) t WHERE rank <= 20
+"""
+
+TEMPORAL_VOLUME_SQL = f"""
+WITH t AS (SELECT user_type, ticket_datetime AS ts FROM ({_AL}) a WHERE ticket_datetime IS NOT NULL)
+SELECT user_type, 'month' AS dimension, strftime(ts, '%Y-%m') AS bucket, (year(ts) * 100 + month(ts))::INT AS bucket_order,
+       count(*)::BIGINT AS lines FROM t GROUP BY ALL
+UNION ALL
+SELECT user_type, 'hour', CAST(hour(ts) AS VARCHAR), hour(ts)::INT, count(*)::BIGINT FROM t GROUP BY ALL
+UNION ALL
+SELECT user_type, 'weekday', strftime(ts, '%A'), isodow(ts)::INT, count(*)::BIGINT FROM t GROUP BY ALL
+"""
+
+BASKET_STATS_SQL = f"""
+WITH r AS (
+  SELECT user_type, ticket_number, count(*) AS size,
+         arg_min(ticket_amount, (ticket_datetime IS NULL, ticket_datetime, ticket_amount IS NULL, ticket_amount)) AS value
+  FROM ({_AL}) a WHERE ticket_number IS NOT NULL GROUP BY user_type, ticket_number)
+SELECT user_type, count(*)::BIGINT AS tickets, avg(size) AS mean_size, quantile_cont(size, 0.5) AS median_size, avg(value) AS mean_value
+FROM r GROUP BY user_type
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT user_type, user_id, count(*)::BIGINT AS lines, count(DISTINCT ticket_number)::BIGINT AS tickets,
+       {_round2(f'sum({_PRICE})')} AS total_spent, {_round2(f'avg({_PRICE})')} AS avg_price, sum(units_sold)::BIGINT AS total_units,
+       count(DISTINCT item_id)::BIGINT AS unique_items
+FROM ({_AL}) a WHERE user_id IS NOT NULL GROUP BY user_type, user_id
+"""

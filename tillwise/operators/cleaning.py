@@ -227,3 +227,73 @@ def strict_clean_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
             F.try_divide(100.0 * (F.col("initial_rows") - F.col("final_rows")), F.col("initial_rows")), F.lit(0.0)
         ).alias("removal_percentage"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+ZERO_PRICE_ITEMS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN isnan(item_price) THEN NULL ELSE item_price END AS price FROM pos_lines
+), per_item AS (
+  SELECT item_id,
+         avg(CASE WHEN user_type = 'loyal' THEN price END) AS loyal_mean,
+         avg(CASE WHEN user_type = 'new' THEN price END) AS new_mean,
+         count(*) FILTER (WHERE user_type = 'loyal') AS loyal_occurrences,
+         count(*) FILTER (WHERE user_type = 'new') AS new_occurrences,
+         count(DISTINCT CASE WHEN user_type = 'loyal' THEN user_id END) AS loyal_unique_users,
+         count(DISTINCT CASE WHEN user_type = 'new' THEN user_id END) AS new_unique_users
+  FROM p WHERE item_id IS NOT NULL GROUP BY item_id
+)
+SELECT item_id, loyal_occurrences::BIGINT AS loyal_occurrences, new_occurrences::BIGINT AS new_occurrences,
+       (loyal_occurrences + new_occurrences)::BIGINT AS total_occurrences,
+       loyal_unique_users::BIGINT AS loyal_unique_users, new_unique_users::BIGINT AS new_unique_users, 0.0::DOUBLE AS avg_price
+FROM per_item WHERE loyal_mean = 0 OR new_mean = 0
+"""
+
+ANALYTICS_LINES_SQL = f"""
+SELECT * FROM pos_lines WHERE item_id IS NULL OR item_id NOT IN (SELECT item_id FROM ({ZERO_PRICE_ITEMS_SQL}) z)
+"""
+
+CLEANED_LINES_SQL = """
+SELECT DISTINCT pos_number, ticket_number, ticket_datetime, ticket_amount, user_id, item_id,
+       coalesce(units_sold, 1) AS units_sold,
+       CASE WHEN item_price IS NULL OR isnan(item_price) THEN 0.0 ELSE item_price END AS item_price, user_type
+FROM pos_lines
+"""
+
+CLEANED_SQL = f"""
+SELECT * FROM ({CLEANED_LINES_SQL}) d WHERE units_sold >= 0 AND (ticket_amount IS NULL OR ticket_amount >= 0)
+"""
+
+_NULL_CELLS = """(
+  (pos_number IS NULL)::INT + (ticket_number IS NULL)::INT + (ticket_datetime IS NULL)::INT + (ticket_amount IS NULL)::INT
+  + (user_id IS NULL)::INT + (item_id IS NULL)::INT + (units_sold IS NULL)::INT
+  + (item_price IS NULL OR isnan(item_price))::INT + (user_type IS NULL)::INT)"""
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+SELECT user_type, count(*)::BIGINT AS lines, sum({_NULL_CELLS})::BIGINT AS null_cells,
+       count(*) FILTER (WHERE item_price < 0)::BIGINT AS negative_prices,
+       count(*) FILTER (WHERE units_sold < 0)::BIGINT AS negative_units,
+       min(ticket_datetime) AS min_datetime, max(ticket_datetime) AS max_datetime,
+       (sum({_NULL_CELLS}) = 0 AND count(*) FILTER (WHERE item_price < 0) = 0
+        AND count(*) FILTER (WHERE units_sold < 0) = 0) AS passed
+FROM ({CLEANED_SQL}) c GROUP BY user_type
+"""
+
+CLEANING_SUMMARY_SQL = f"""
+WITH raw AS (SELECT user_type, count(*) AS original_records, sum({_NULL_CELLS}) AS nulls_found FROM pos_lines GROUP BY user_type),
+d AS ({CLEANED_LINES_SQL}),
+dc AS (SELECT user_type, count(*) AS distinct_lines,
+              count(*) FILTER (WHERE units_sold < 0) AS neg_units,
+              count(*) FILTER (WHERE units_sold >= 0 AND ticket_amount < 0) AS neg_ticket
+       FROM d GROUP BY user_type),
+fin AS (SELECT user_type, count(*) AS final_records, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items
+        FROM ({CLEANED_SQL}) c GROUP BY user_type),
+z AS (SELECT count(*) AS n FROM ({ZERO_PRICE_ITEMS_SQL}) zz)
+SELECT raw.user_type, raw.original_records::BIGINT AS original_records, coalesce(fin.final_records, 0)::BIGINT AS final_records,
+       (raw.original_records - coalesce(fin.final_records, 0))::BIGINT AS records_removed,
+       raw.nulls_found::BIGINT AS nulls_found, (raw.original_records - dc.distinct_lines)::BIGINT AS duplicates_removed,
+       dc.neg_units::BIGINT AS negative_units_removed, dc.neg_ticket::BIGINT AS negative_ticket_removed,
+       coalesce(fin.users, 0)::BIGINT AS users, coalesce(fin.items, 0)::BIGINT AS items, z.n::BIGINT AS zero_price_items_count
+FROM raw JOIN dc USING (user_type) LEFT JOIN fin USING (user_type) CROSS JOIN z
+"""

@@ -17,6 +17,7 @@ from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import clip, days_between, round_half_up
 from tillwise.functions.ranks import asc, desc, exact_quantiles, ordered_index, ts_key
 from tillwise.functions.scalars import attach_scalars
+from tillwise.operators.cleaning import CLEANED_SQL
 from tillwise.sources.tables import LINE_COLUMNS
 
 
@@ -398,3 +399,55 @@ def approx_quantiles(values: DataFrame, value: str, qs: list[float], accuracy: i
         F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("quantile"), F.col("_v").alias("value"))),
         "users",
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+IMPLICIT_FEEDBACK_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEANED_SQL}) c WHERE user_type = 'loyal' AND user_id IS NOT NULL AND item_id IS NOT NULL),
+j AS (SELECT l.*, avg(item_price) OVER (PARTITION BY user_id) AS um, avg(units_sold) OVER (PARTITION BY item_id) AS im FROM l),
+r AS (SELECT *, CASE WHEN um > 0 THEN item_price / um ELSE 1.0 END AS s, CASE WHEN im > 0 THEN units_sold / im ELSE 1.0 END AS q FROM j)
+SELECT pos_number, ticket_number, ticket_datetime, ticket_amount, user_id, item_id, units_sold, item_price, user_type,
+       sqrt(least(greatest(CASE WHEN s > -1 THEN ln(1 + s) END, 0.1), 5.0))
+       * sqrt(least(greatest(CASE WHEN q > -1 THEN ln(1 + q) END, 0.1), 5.0)) AS implicit_signal
+FROM r
+"""
+
+INTERACTIONS_SQL = f"""
+SELECT user_id, item_id, count(*)::BIGINT AS line_count, sum(units_sold)::BIGINT AS units_sum, sum(implicit_signal) AS signal_sum
+FROM ({IMPLICIT_FEEDBACK_SQL}) f GROUP BY user_id, item_id
+"""
+
+USER_ITEMS_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEANED_SQL}) x WHERE user_id IS NOT NULL),
+loyal AS (SELECT DISTINCT user_id FROM c WHERE user_type = 'loyal'),
+kept AS (SELECT * FROM c WHERE user_type = 'loyal' OR user_id NOT IN (SELECT user_id FROM loyal))
+SELECT user_id, item_id, max(ticket_datetime) AS last_purchase FROM kept WHERE item_id IS NOT NULL GROUP BY user_id, item_id
+"""
+
+ITEM_CATALOG_SQL = f"""
+WITH c AS (SELECT item_id, count(DISTINCT user_id)::BIGINT AS unique_buyers, count(*)::BIGINT AS purchase_count,
+                  sum(units_sold)::BIGINT AS total_units, avg(item_price) AS avg_price, min(item_price) AS min_price,
+                  max(item_price) AS max_price
+           FROM ({CLEANED_SQL}) x WHERE item_id IS NOT NULL GROUP BY item_id)
+SELECT *, purchase_count / (SELECT max(purchase_count) FROM c)::DOUBLE AS popularity_score FROM c
+"""
+
+SPENDING_SEGMENTS_SQL = f"""
+WITH m AS (SELECT user_id, avg(item_price) AS avg_item_price FROM ({CLEANED_SQL}) x
+           WHERE user_type = 'loyal' AND user_id IS NOT NULL GROUP BY user_id),
+q AS (SELECT quantile_cont(avg_item_price, 0.25) AS p25, quantile_cont(avg_item_price, 0.5) AS p50,
+             quantile_cont(avg_item_price, 0.75) AS p75 FROM m)
+SELECT user_id, avg_item_price,
+       CASE WHEN avg_item_price <= p25 THEN 'small' WHEN avg_item_price <= p50 THEN 'low_average'
+            WHEN avg_item_price <= p75 THEN 'average' ELSE 'high' END AS segment
+FROM m CROSS JOIN q
+"""
+
+USER_DIRECTORY_SQL = f"""
+WITH u AS (SELECT user_id, CASE WHEN bool_or(user_type = 'loyal') THEN 'loyal' ELSE 'new' END AS user_type
+           FROM ({CLEANED_SQL}) x WHERE user_id IS NOT NULL GROUP BY user_id),
+r AS (SELECT user_type, row_number() OVER (PARTITION BY user_type ORDER BY user_id COLLATE "C")::INT AS rank, user_id,
+             (count(*) OVER (PARTITION BY user_type))::BIGINT AS users_in_cohort FROM u)
+SELECT * FROM r WHERE rank <= 100
+"""

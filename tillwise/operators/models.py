@@ -12,7 +12,8 @@ from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import days_between
 from tillwise.functions.ranks import asc, desc, ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
-from tillwise.operators.features import training_lines
+from tillwise.operators.cleaning import CLEANED_SQL
+from tillwise.operators.features import IMPLICIT_FEEDBACK_SQL, training_lines
 
 
 def _min_max(c: str) -> F.Column:
@@ -196,3 +197,38 @@ def als_model(inter: DataFrame, index: DataFrame, p: Params = DEFAULT) -> DataFr
         F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features"
     )
     return uf.unionByName(itf)
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+POPULARITY_MODEL_SQL = f"""
+WITH i AS (SELECT item_id, count(*) AS purchase_count, count(DISTINCT user_id) AS unique_buyers, sum(units_sold) AS total_quantity,
+                  avg(item_price) AS avg_price, max(ticket_datetime) AS last_purchase
+           FROM ({CLEANED_SQL}) c WHERE user_type = 'loyal' AND user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY item_id),
+b AS (SELECT min(purchase_count) a0, max(purchase_count) a1, min(unique_buyers) b0, max(unique_buyers) b1,
+             min(total_quantity) c0, max(total_quantity) c1, max(last_purchase) latest FROM i),
+s AS (SELECT i.*,
+        0.4 * CASE WHEN a1 > a0 THEN (purchase_count - a0) / (a1 - a0)::DOUBLE ELSE 0 END
+      + 0.4 * CASE WHEN b1 > b0 THEN (unique_buyers - b0) / (b1 - b0)::DOUBLE ELSE 0 END
+      + 0.2 * CASE WHEN c1 > c0 THEN (total_quantity - c0) / (c1 - c0)::DOUBLE ELSE 0 END AS raw,
+        floor(date_diff('microsecond', last_purchase, latest) / 86400000000.0) AS d
+      FROM i CROSS JOIN b),
+t AS (SELECT max(raw) AS max_raw, max(d) AS max_d FROM s),
+f AS (SELECT s.*, CASE WHEN max_raw > 0 THEN raw / max_raw ELSE 0.0 END AS popularity_score,
+             CASE WHEN max_d > 0 THEN 1 - d / max_d WHEN d IS NOT NULL THEN 1.0 END AS recency_score FROM s CROSS JOIN t)
+SELECT item_id, purchase_count::BIGINT AS purchase_count, unique_buyers::BIGINT AS unique_buyers, total_quantity::BIGINT AS total_quantity,
+       avg_price, last_purchase, popularity_score, recency_score,
+       row_number() OVER (ORDER BY popularity_score DESC, item_id)::INT AS pop_rank
+FROM f
+"""
+
+USER_CONFIDENCE_SQL = f"""
+SELECT user_id, sum(implicit_signal) AS signal_total, least(sum(implicit_signal) / 50, 1.0) AS confidence
+FROM ({IMPLICIT_FEEDBACK_SQL}) f GROUP BY user_id
+"""
+
+POPULAR_ITEMS_SQL = f"""
+SELECT pop_rank AS rank, item_id, avg_price AS item_price, popularity_score, least(popularity_score + 0.5, 1.0) AS confidence_score,
+       purchase_count, unique_buyers
+FROM ({POPULARITY_MODEL_SQL}) p WHERE pop_rank <= 10
+"""

@@ -15,6 +15,7 @@ from tillwise.functions.exprs import nan_to_null, round_half_up
 from tillwise.functions.ranks import mid_ranks, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.functions.stats import chi_square_survival, correlation_p_value, pearson
+from tillwise.operators.cleaning import ANALYTICS_LINES_SQL as _AL
 
 
 def loyal_priced_lines(lines: DataFrame) -> DataFrame:
@@ -334,3 +335,20 @@ def elasticity_extremes(elasticity: DataFrame, top: int = 10) -> DataFrame:
     return lo.unionByName(hi).select(
         "end", F.col("rank").cast("int"), "item_id", "elasticity_estimate", "elasticity_type"
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+PRICE_VARIATION_SQL = f"""
+WITH i AS (
+  SELECT item_id, count(*) AS purchase_count, min(item_price) AS min_price, max(item_price) AS max_price,
+         avg(item_price) AS mean_price, stddev_samp(item_price) AS std_price
+  FROM ({_AL}) a WHERE user_type = 'loyal' AND item_id IS NOT NULL AND item_price IS NOT NULL AND NOT isnan(item_price)
+  GROUP BY item_id HAVING count(*) >= 5)
+SELECT item_id, purchase_count::BIGINT AS purchase_count, min_price, max_price, mean_price, std_price, max_price - min_price AS price_range,
+       CASE WHEN mean_price = 0 THEN 0.0 ELSE std_price / mean_price END AS price_cv,
+       CASE WHEN max_price - min_price = 0 THEN 'Fixed'
+            WHEN (CASE WHEN mean_price = 0 THEN 0.0 ELSE std_price / mean_price END) < 0.1 THEN 'Low Variation'
+            ELSE 'Variable' END AS price_type
+FROM i
+"""
