@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
-from tillwise.functions.exprs import clip, days_between, round_half_up
+from tillwise.functions.exprs import clip, days_between, nan_to_null, round_half_up
 from tillwise.functions.ranks import asc, desc, exact_quantiles, ordered_index, ts_key
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import CLEANED_SQL
@@ -29,7 +29,13 @@ def training_lines(cleaned: DataFrame) -> DataFrame:
 
 
 def _log_ratio(x: F.Column, p: Params) -> F.Column:
-    return clip(F.when(x > -1, F.log1p(x)), p.signal_min, p.signal_max)
+    """clip(ln(1 + x)): ln(0) is -inf and clips to the floor; below that the
+    logarithm is undefined and the result is NaN, as in IEEE arithmetic."""
+    return (
+        F.when(x > -1, clip(F.log1p(x), p.signal_min, p.signal_max))
+        .when(x == -1, F.lit(p.signal_min))
+        .otherwise(F.lit(float("nan")))
+    )
 
 
 def implicit_feedback(cleaned: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -60,7 +66,7 @@ def interactions(signal_lines: DataFrame) -> DataFrame:
     return signal_lines.groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
         F.sum("units_sold").cast("bigint").alias("units_sum"),
-        F.sum("implicit_signal").alias("signal_sum"),
+        F.sum(nan_to_null("implicit_signal")).alias("signal_sum"),
     )
 
 
@@ -408,13 +414,15 @@ WITH l AS (SELECT * FROM ({CLEANED_SQL}) c WHERE user_type = 'loyal' AND user_id
 j AS (SELECT l.*, avg(item_price) OVER (PARTITION BY user_id) AS um, avg(units_sold) OVER (PARTITION BY item_id) AS im FROM l),
 r AS (SELECT *, CASE WHEN um > 0 THEN item_price / um ELSE 1.0 END AS s, CASE WHEN im > 0 THEN units_sold / im ELSE 1.0 END AS q FROM j)
 SELECT pos_number, ticket_number, ticket_datetime, ticket_amount, user_id, item_id, units_sold, item_price, user_type,
-       sqrt(least(greatest(CASE WHEN s > -1 THEN ln(1 + s) END, 0.1), 5.0))
-       * sqrt(least(greatest(CASE WHEN q > -1 THEN ln(1 + q) END, 0.1), 5.0)) AS implicit_signal
+       sqrt(CASE WHEN s > -1 THEN least(greatest(ln(1 + s), 0.1), 5.0) WHEN s = -1 THEN 0.1 ELSE 'nan'::DOUBLE END)
+       * sqrt(CASE WHEN q > -1 THEN least(greatest(ln(1 + q), 0.1), 5.0) WHEN q = -1 THEN 0.1 ELSE 'nan'::DOUBLE END)
+       AS implicit_signal
 FROM r
 """
 
 INTERACTIONS_SQL = f"""
-SELECT user_id, item_id, count(*)::BIGINT AS line_count, sum(units_sold)::BIGINT AS units_sum, sum(implicit_signal) AS signal_sum
+SELECT user_id, item_id, count(*)::BIGINT AS line_count, sum(units_sold)::BIGINT AS units_sum,
+       sum(CASE WHEN isnan(implicit_signal) THEN NULL ELSE implicit_signal END) AS signal_sum
 FROM ({IMPLICIT_FEEDBACK_SQL}) f GROUP BY user_id, item_id
 """
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
-from tillwise.functions.exprs import days_between
+from tillwise.functions.exprs import days_between, nan_to_null
 from tillwise.functions.ranks import asc, desc, ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import CLEANED_SQL
@@ -78,9 +78,10 @@ def copurchase_similarity(signal_lines: DataFrame, p: Params = DEFAULT) -> DataF
     on the receipt emits pairs of distinct items of one receipt only, and the
     pair sums are combined map-side before the shuffle."""
     lines = signal_lines.filter(F.col("ticket_number").isNotNull())
+    sig = nan_to_null("implicit_signal")
     per = lines.groupBy("ticket_number", "item_id").agg(
-        F.sum(F.sqrt("implicit_signal")).alias("r"),
-        F.sum("implicit_signal").alias("s"),
+        F.sum(F.sqrt(sig)).alias("r"),
+        F.sum(sig).alias("s"),
         F.count(F.lit(1)).alias("c"),
     )
     baskets = per.groupBy("ticket_number").agg(F.sum("c").alias("_size")).filter(F.col("_size") >= 2)
@@ -162,7 +163,7 @@ def cosine_similarity(cleaned: DataFrame, top: int = 50, min_similarity: float =
 
 def user_confidence(signal_lines: DataFrame) -> DataFrame:
     """min(total signal / 50, 1) per customer."""
-    return signal_lines.groupBy("user_id").agg(F.sum("implicit_signal").alias("signal_total")).withColumn(
+    return signal_lines.groupBy("user_id").agg(F.sum(nan_to_null("implicit_signal")).alias("signal_total")).withColumn(
         "confidence", F.least(F.col("signal_total") / F.lit(50.0), F.lit(1.0))
     )
 
@@ -223,8 +224,9 @@ FROM f
 """
 
 USER_CONFIDENCE_SQL = f"""
-SELECT user_id, sum(implicit_signal) AS signal_total, least(sum(implicit_signal) / 50, 1.0) AS confidence
-FROM ({IMPLICIT_FEEDBACK_SQL}) f GROUP BY user_id
+SELECT user_id, sum(sig) AS signal_total, least(sum(sig) / 50, 1.0) AS confidence
+FROM (SELECT user_id, CASE WHEN isnan(implicit_signal) THEN NULL ELSE implicit_signal END AS sig
+      FROM ({IMPLICIT_FEEDBACK_SQL}) f) g GROUP BY user_id
 """
 
 POPULAR_ITEMS_SQL = f"""
