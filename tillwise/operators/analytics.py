@@ -101,11 +101,13 @@ def histogram(values: DataFrame, value: str, bins: int, by: str = "user_type") -
     bin closed; every bin appears, empty ones with 0."""
     rng = values.groupBy(by).agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    v, lo = F.col(value), F.col("lo")
+    guess = F.floor((v - lo) / width)
+    # settle values that sit on a bin edge by the same edges the output reports
+    exact = F.when(lo + guess * width > v, guess - 1).when(lo + (guess + 1) * width <= v, guess + 1).otherwise(guess)
     binned = values.join(F.broadcast(rng), by).withColumn(
         "bin",
-        F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-            F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(bins - 1))
-        ).cast("int"),
+        F.when(F.col("hi") == lo, F.lit(0)).otherwise(F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1))).cast("int"),
     )
     counts = binned.groupBy(by, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(by, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -479,3 +481,45 @@ SELECT user_type, user_id, count(*)::BIGINT AS lines, count(DISTINCT ticket_numb
        count(DISTINCT item_id)::BIGINT AS unique_items
 FROM ({_AL}) a WHERE user_id IS NOT NULL GROUP BY user_type, user_id
 """
+
+BASKET_SIZE_HISTOGRAM_SQL = f"""
+WITH s AS (SELECT user_type, ticket_number, count(*) AS size FROM ({_AL}) a WHERE ticket_number IS NOT NULL GROUP BY ALL),
+r AS (SELECT user_type, min(size)::DOUBLE AS lo, max(size)::DOUBLE AS hi FROM s GROUP BY user_type),
+e AS (SELECT r.*, (hi - lo) / 50.0 AS w, b.bin FROM r CROSS JOIN range(50) b(bin)),
+c AS (SELECT s.user_type, s.size, r.lo, r.hi, (r.hi - r.lo) / 50.0 AS w FROM s JOIN r USING (user_type)),
+binned AS (
+  SELECT user_type, CASE WHEN hi = lo THEN 0 ELSE
+           least(49, (SELECT count(*) FROM range(1, 50) k(k) WHERE lo + k * w <= size)) END AS bin
+  FROM c)
+SELECT e.user_type, e.bin::INT AS bin, e.lo + e.bin * e.w AS bin_start,
+       CASE WHEN e.bin = 49 THEN e.hi ELSE e.lo + (e.bin + 1) * e.w END AS bin_end,
+       count(binned.bin)::BIGINT AS count
+FROM e LEFT JOIN binned ON e.user_type = binned.user_type AND e.bin = binned.bin
+GROUP BY e.user_type, e.bin, e.lo, e.hi, e.w
+"""
+
+DESCRIBE_COLUMNS_SQL = f"""
+WITH l AS (
+  SELECT user_type, 'item_price' AS "column", CASE WHEN isnan(item_price) THEN NULL ELSE item_price END AS v FROM ({_AL}) a
+  UNION ALL SELECT user_type, 'units_sold', units_sold::DOUBLE FROM ({_AL}) a
+  UNION ALL SELECT user_type, 'ticket_amount', CASE WHEN isnan(ticket_amount) THEN NULL ELSE ticket_amount END FROM ({_AL}) a)
+SELECT user_type, "column", count(v)::BIGINT AS count, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY user_type, "column"
+"""
+
+LONG_TAIL_SQL = f"""
+WITH i AS (SELECT item_id, count(*) AS lines FROM ({_AL}) a WHERE user_type = 'loyal' AND item_id IS NOT NULL GROUP BY item_id),
+r AS (SELECT row_number() OVER (ORDER BY lines DESC, item_id) AS rank, item_id, lines,
+             sum(lines) OVER (ORDER BY lines DESC, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             / sum(lines) OVER ()::DOUBLE AS cumulative_share FROM i)
+SELECT rank::INT AS rank, item_id, lines::BIGINT AS lines, cumulative_share,
+       (count(*) FILTER (WHERE cumulative_share < 0.8) OVER ())::BIGINT AS items_below_80
+FROM r
+"""
+
+TIME_FEATURES_SQL = f"""
+SELECT *, CAST(ticket_datetime AS DATE) AS date, hour(ticket_datetime)::INT AS hour, strftime(ticket_datetime, '%A') AS day_of_week,
+       strftime(ticket_datetime, '%Y-%m') AS month
+FROM ({_AL}) a
+"""

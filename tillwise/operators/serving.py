@@ -302,7 +302,7 @@ def user_info(req: DataFrame, model: Model) -> DataFrame:
         F.coalesce(F.col("unique_items"), F.lit(0)).cast("bigint").alias("unique_items"),
         "avg_item_price",
         F.col("last_purchase").alias("last_purchase_date"),
-        "features",
+        F.when(known, F.col("features")).alias("features"),
     )
 
 
@@ -375,3 +375,13 @@ def model_stats(cleaned: DataFrame, model: Model, version: str = "1") -> DataFra
         "has_popularity",
         F.lit(version).alias("version"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views.
+
+USER_HISTORY_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT regexp_replace(user_id, '^[\s\x{00A0}\x{2007}\x{202F}\x{0085}\x{001C}-\x{001F}]+|[\s\x{00A0}\x{2007}\x{202F}\x{0085}\x{001C}-\x{001F}]+$', '', 'g') AS user_id
+  FROM rec_requests WHERE user_id IS NOT NULL)
+SELECT * FROM pos_lines WHERE user_id IN (SELECT user_id FROM u WHERE user_id <> '')
+"""

@@ -10,6 +10,7 @@ from tillwise.operators import features as FT
 from tillwise.operators import models as M
 from tillwise.operators import pricing as P
 from tillwise.operators import segments as V
+from tillwise.operators import serving as S
 
 ORACLE_SQL: dict[str, str] = {
     "zero_price_items": C.ZERO_PRICE_ITEMS_SQL,
@@ -37,4 +38,11 @@ ORACLE_SQL: dict[str, str] = {
     "ticket_level": V.TICKET_LEVEL_SQL,
     "rfm_metrics": V.RFM_METRICS_SQL,
     "price_variation": P.PRICE_VARIATION_SQL,
+    "user_history": S.USER_HISTORY_SQL,
+    "basket_size_histogram": A.BASKET_SIZE_HISTOGRAM_SQL,
+    "describe_columns": A.DESCRIBE_COLUMNS_SQL,
+    "long_tail": A.LONG_TAIL_SQL,
+    "time_features": A.TIME_FEATURES_SQL,
+    "rfm_scores": V.RFM_SCORES_SQL,
+    "spending_segmentation": V.SPENDING_SEGMENTATION_SQL,
 }
