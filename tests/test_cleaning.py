@@ -85,3 +85,15 @@ def test_validate_reports_without_failing(spark):
     rows = [line(item="A", price=-1.0), line(item=None)]
     rep = C.validate_transactions(C.clean_basic(lines_df(spark, rows))).collect()[0]
     assert rep.negative_prices == 1 and rep.null_cells == 1 and rep.passed is False
+
+
+def test_csv_round_trip(spark, sf0001, scratch):
+    import os
+
+    from tillwise.plans.jobs import write_table
+    from tillwise.sources.tables import read_pos_lines, read_table
+
+    lines = C.clean_basic(read_pos_lines(spark, sf0001))
+    write_table(lines, os.path.join(scratch, "pos_lines.csv"), fmt="csv")
+    back = read_table(spark, scratch, "pos_lines", fmt="csv")
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0

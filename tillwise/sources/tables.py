@@ -119,8 +119,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table with its declared schema, from Parquet or from CSV
+    with a header (``<name>.csv``)."""
+    if fmt == "csv":
+        reader = spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
+        return reader.csv(f"{root.rstrip('/')}/{name}.csv")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
