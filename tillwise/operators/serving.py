@@ -385,3 +385,43 @@ WITH u AS (
   FROM rec_requests WHERE user_id IS NOT NULL)
 SELECT * FROM pos_lines WHERE user_id IN (SELECT user_id FROM u WHERE user_id <> '')
 """
+
+
+def holdout_requests(train: DataFrame, test: DataFrame, n: int = 10) -> DataFrame:
+    """One hybrid request per customer seen in both splits, as of the last
+    training time, excluding what they already bought."""
+    users = train.filter(F.col("user_id").isNotNull()).select("user_id").distinct().join(
+        test.filter(F.col("user_id").isNotNull()).select("user_id").distinct(), "user_id"
+    )
+    as_of = train.agg(F.max("ticket_datetime").alias("as_of"))
+    return attach_scalars(users, as_of).select(
+        F.xxhash64("user_id").alias("request_id"),
+        "user_id",
+        F.lit(n).alias("n"),
+        F.lit("hybrid").alias("model_type"),
+        "as_of",
+        F.lit(True).alias("exclude_purchased"),
+        F.lit(None).cast("double").alias("price_min"),
+        F.lit(None).cast("double").alias("price_max"),
+        F.lit(None).cast("double").alias("first_purchase_price"),
+    )
+
+
+def holdout_hit_rate(recs: DataFrame, test: DataFrame) -> DataFrame:
+    """Quality of recommendations against the purchases of a later period,
+    per primary model: customers, the share with at least one hit, precision
+    (hits per recommendation) and recall (hits per new item bought later)."""
+    bought = test.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    marked = recs.join(bought.withColumn("_hit", F.lit(1)), ["user_id", "item_id"], "left")
+    per_user = marked.groupBy("primary_model", "user_id").agg(
+        F.count(F.lit(1)).alias("_recs"), F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hits")
+    )
+    users = recs.select("primary_model", "user_id").distinct()
+    relevant = users.join(bought, "user_id").groupBy("primary_model", "user_id").agg(F.count(F.lit(1)).alias("_rel"))
+    j = per_user.join(relevant, ["primary_model", "user_id"], "left")
+    return j.groupBy("primary_model").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.avg(F.when(F.col("_hits") > 0, 1.0).otherwise(0.0)).alias("hit_rate"),
+        (F.sum("_hits") / F.sum("_recs")).alias("precision"),
+        F.try_divide(F.sum("_hits").cast("double"), F.sum("_rel")).alias("recall"),
+    )

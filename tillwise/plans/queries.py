@@ -508,3 +508,15 @@ def stream_item_sales(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "stream_item_sales")
     source, glob = _line_source(spark, root)
     return ST.stream_item_sales(spark, source, f"{folder}/out", f"{folder}/checkpoint", glob=glob)
+
+
+def holdout_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the earliest 80 percent of cleaned lines (ALS included),
+    recommend as of the end of that period, and score against the rest."""
+    split = FT.time_split(cleaned_lines(spark, root))
+    cols = [c for c in split.columns if c != "split"]
+    train = split.filter(F.col("split") == "train").select(*cols)
+    test = split.filter(F.col("split") == "test").select(*cols)
+    model = fit(train, train_als=True)
+    recs = S.recommend(S.holdout_requests(train, test), model)
+    return S.holdout_hit_rate(recs, test)
