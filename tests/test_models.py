@@ -84,3 +84,31 @@ def test_popularity_scores(spark):
     assert pop["A"].popularity_score == 1.0 and pop["B"].popularity_score == 0.0
     assert pop["A"].pop_rank == 1 and pop["B"].pop_rank == 2
     assert pop["B"].recency_score == 1.0 and pop["A"].recency_score == 0.0
+
+
+def test_cosine_heavy_customers_match_numpy(spark):
+    rnd = random.Random(8)
+    # two customers with long histories and many short ones
+    rows = [line(user="big1", item=f"I{j}", ticket=j) for j in range(25)]
+    rows += [line(user="big2", item=f"I{j}", ticket=100 + j) for j in range(0, 30, 2)]
+    rows += [line(user=f"u{rnd.randint(0, 15)}", item=f"I{rnd.randint(0, 34)}", ticket=200 + i) for i in range(150)]
+    df = lines_df(spark, rows)
+    got = {(r.item_id, r.similar_item_id): (r.similarity, r["rank"]) for r in M.cosine_similarity(df, top=5, heavy_history=10).collect()}
+    users = sorted({r[4] for r in rows})
+    items = sorted({r[5] for r in rows})
+    mat = np.zeros((len(items), len(users)))
+    for r in rows:
+        mat[items.index(r[5]), users.index(r[4])] += 1
+    norm = np.linalg.norm(mat, axis=1)
+    for i, a in enumerate(items):
+        cands = []
+        for j, b in enumerate(items):
+            if i != j:
+                c = mat[i] @ mat[j] / (norm[i] * norm[j])
+                if c > 0.01:
+                    cands.append((-c, b))
+        cands.sort()
+        for rank, (negc, b) in enumerate(cands[:5], start=1):
+            sim, r = got[(a, b)]
+            assert abs(sim + negc) < 1e-9 and r == rank
+        assert len([k for k in got if k[0] == a]) == min(5, len(cands))

@@ -5,16 +5,28 @@ of the training set, implicit ALS factors and per-user confidence.
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import days_between, nan_to_null
+from tillwise.functions.materialize import materialize
 from tillwise.functions.ranks import asc, desc, ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import CLEANED_SQL
 from tillwise.operators.features import IMPLICIT_FEEDBACK_SQL, training_lines
 
+# The block functions run in Python workers; ship them by value so executors
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _min_max(c: str) -> F.Column:
     lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
@@ -131,33 +143,101 @@ def item_confidence(popularity: DataFrame, sims: DataFrame) -> DataFrame:
     )
 
 
-def cosine_similarity(cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01) -> DataFrame:
+HEAVY_HISTORY = 1000
+ROW_BLOCK_ITEMS = 2048
+
+_COSINE = T.StructType(
+    [
+        T.StructField("item_id", T.StringType()),
+        T.StructField("similar_item_id", T.StringType()),
+        T.StructField("similarity", T.DoubleType()),
+        T.StructField("rank", T.IntegerType()),
+    ]
+)
+
+
+def _cosine_block(key, heavy: pd.DataFrame, light: pd.DataFrame) -> pd.DataFrame:
+    """Top neighbours of one block of items: the heavy customers' dot products
+    come from a dense product of their count matrix, the light customers'
+    from the pre-summed pair table; only each item's best rows leave the task."""
+    block, top, floor = int(key[0]), int(key[1]), float(key[2])
+    parts = []
+    if not heavy.empty:
+        users = pd.Index(heavy["user_id"].unique())
+        items = pd.Index(heavy["item_id"].unique())
+        m = np.zeros((len(users), len(items)))
+        m[users.get_indexer(heavy["user_id"]), items.get_indexer(heavy["item_id"])] = heavy["c"].to_numpy()
+        rows = heavy.loc[heavy["_rb"] == block, "item_id"].unique()
+        if len(rows):
+            ri = items.get_indexer(rows)
+            gram = m[:, ri].T @ m
+            a_idx, b_idx = np.nonzero(gram)
+            parts.append(pd.DataFrame({"a": rows[a_idx], "b": items.to_numpy()[b_idx], "dot": gram[a_idx, b_idx]}))
+    if not light.empty:
+        parts.append(light[["a", "b", "dot"]])
+    if not parts:
+        return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in
+                             [("item_id", "object"), ("similar_item_id", "object"), ("similarity", "float64"), ("rank", "int32")]})
+    dots = pd.concat(parts, ignore_index=True)
+    dots = dots[dots["a"] != dots["b"]].groupby(["a", "b"], as_index=False)["dot"].sum()
+    norms = pd.concat([heavy[["item_id", "norm"]], light[["a", "na"]].rename(columns={"a": "item_id", "na": "norm"}),
+                       light[["b", "nb"]].rename(columns={"b": "item_id", "nb": "norm"})]).drop_duplicates("item_id")
+    nm = norms.set_index("item_id")["norm"]
+    dots["similarity"] = dots["dot"] / (nm.reindex(dots["a"]).to_numpy() * nm.reindex(dots["b"]).to_numpy())
+    dots = dots[dots["similarity"] > floor].sort_values(["a", "similarity", "b"], ascending=[True, False, True])
+    dots["rank"] = dots.groupby("a").cumcount() + 1
+    dots = dots[dots["rank"] <= top]
+    return pd.DataFrame({"item_id": dots["a"].to_numpy(), "similar_item_id": dots["b"].to_numpy(),
+                         "similarity": dots["similarity"].to_numpy(), "rank": dots["rank"].to_numpy().astype("int32")})
+
+
+def cosine_similarity(
+    cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01, heavy_history: int = HEAVY_HISTORY
+) -> DataFrame:
     """Cosine between items as vectors of per-customer line counts, top
-    neighbours per item. The join on the customer meets only pairs of items
-    one customer bought; a hot customer's partition is split by adaptive
-    skew-join handling."""
+    neighbours per item.
+
+    Customers with at most ``heavy_history`` distinct items are joined on the
+    customer, so each emits at most heavy_history^2 pairs, summed map-side.
+    The few customers above it (a shared staff card, say) never emit pairs:
+    their counts form a dense matrix whose Gram product is computed per block
+    of items inside one vectorised task, added to the light pair sums, and cut
+    to the top neighbours there."""
     base = cleaned.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    counts = base.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    counts = materialize(base.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("c")))
     norms = counts.groupBy("item_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    a = counts.select("user_id", F.col("item_id").alias("a"), F.col("c").alias("ca"))
-    b = counts.select("user_id", F.col("item_id").alias("b"), F.col("c").alias("cb"))
-    dots = (
-        a.join(b, "user_id")
-        .filter(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
-    )
+    degree = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    heavy_users = degree.filter(F.col("_deg") > heavy_history).select("user_id")
+    light = counts.join(heavy_users, "user_id", "left_anti")
+    a = light.select("user_id", F.col("item_id").alias("a"), F.col("c").alias("ca"))
+    b = light.select("user_id", F.col("item_id").alias("b"), F.col("c").alias("cb"))
+    dots = a.join(b, "user_id").filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
     na = norms.select(F.col("item_id").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("item_id").alias("b"), F.col("norm").alias("nb"))
-    sims = (
-        dots.join(na, "a")
-        .join(nb, "b")
-        .withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb")))
-        .filter(F.col("similarity") > min_similarity)
-    )
-    ranked = top_k(sims, ["a"], [F.col("similarity").desc(), F.col("b")], top)
-    return ranked.select(
-        F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
+    if heavy_users.limit(1).count() == 0:
+        sims = (
+            dots.join(na, "a")
+            .join(nb, "b")
+            .withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb")))
+            .filter(F.col("similarity") > min_similarity)
+        )
+        ranked = top_k(sims, ["a"], [F.col("similarity").desc(), F.col("b")], top)
+        return ranked.select(
+            F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
+        )
+    n_items = norms.count()
+    blocks = max(1, math.ceil(n_items / ROW_BLOCK_ITEMS))
+    heavy = counts.join(heavy_users, "user_id", "left_semi").join(norms, "item_id")
+    heavy = heavy.withColumn("_rb", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
+    replicated = heavy.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    light_rows = dots.join(na, "a").join(nb, "b").withColumn("_block", F.pmod(F.xxhash64("a"), F.lit(blocks)).cast("int"))
+    keys = [F.col("_block"), F.lit(top).alias("_top"), F.lit(float(min_similarity)).alias("_floor")]
+    left = replicated.select(*keys, "user_id", "item_id", "c", "norm", "_rb")
+    right = light_rows.select(*keys, "a", "b", "dot", "na", "nb")
+    return (
+        left.groupBy("_block", "_top", "_floor")
+        .cogroup(right.groupBy("_block", "_top", "_floor"))
+        .applyInPandas(_cosine_block, _COSINE)
     )
 
 
