@@ -143,7 +143,7 @@ def item_confidence(popularity: DataFrame, sims: DataFrame) -> DataFrame:
     )
 
 
-HEAVY_HISTORY = 1000
+HEAVY_HISTORY = 20_000
 ROW_BLOCK_ITEMS = 2048
 
 _COSINE = T.StructType(
@@ -198,7 +198,8 @@ def cosine_similarity(
     neighbours per item.
 
     Customers with at most ``heavy_history`` distinct items are joined on the
-    customer, so each emits at most heavy_history^2 pairs, summed map-side.
+    customer, so each emits at most heavy_history^2 pairs, summed map-side
+    (the default keeps that below half a billion pairs per customer).
     The few customers above it (a shared staff card, say) never emit pairs:
     their counts form a dense matrix whose Gram product is computed per block
     of items inside one vectorised task, added to the light pair sums, and cut
@@ -214,31 +215,39 @@ def cosine_similarity(
     dots = a.join(b, "user_id").filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
     na = norms.select(F.col("item_id").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("item_id").alias("b"), F.col("norm").alias("nb"))
-    if heavy_users.limit(1).count() == 0:
-        sims = (
-            dots.join(na, "a")
-            .join(nb, "b")
-            .withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb")))
-            .filter(F.col("similarity") > min_similarity)
+    light_rows = dots.join(na, "a").join(nb, "b")
+
+    def jvm_top(rows: DataFrame) -> DataFrame:
+        sims = rows.withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb"))).filter(
+            F.col("similarity") > min_similarity
         )
         ranked = top_k(sims, ["a"], [F.col("similarity").desc(), F.col("b")], top)
         return ranked.select(
             F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
         )
-    n_items = norms.count()
+
+    if heavy_users.limit(1).count() == 0:
+        return jvm_top(light_rows)
+    heavy = materialize(counts.join(heavy_users, "user_id", "left_semi").join(norms, "item_id"))
+    heavy_items = heavy.select(F.col("item_id").alias("a")).distinct()
+    n_items = heavy_items.count()
     blocks = max(1, math.ceil(n_items / ROW_BLOCK_ITEMS))
-    heavy = counts.join(heavy_users, "user_id", "left_semi").join(norms, "item_id")
     heavy = heavy.withColumn("_rb", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
     replicated = heavy.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    light_rows = dots.join(na, "a").join(nb, "b").withColumn("_block", F.pmod(F.xxhash64("a"), F.lit(blocks)).cast("int"))
+    # items no heavy customer bought keep the plain path; the rest meet the dense part
+    plain = jvm_top(light_rows.join(heavy_items, "a", "left_anti"))
+    mixed = light_rows.join(heavy_items, "a", "left_semi").withColumn(
+        "_block", F.pmod(F.xxhash64("a"), F.lit(blocks)).cast("int")
+    )
     keys = [F.col("_block"), F.lit(top).alias("_top"), F.lit(float(min_similarity)).alias("_floor")]
     left = replicated.select(*keys, "user_id", "item_id", "c", "norm", "_rb")
-    right = light_rows.select(*keys, "a", "b", "dot", "na", "nb")
-    return (
+    right = mixed.select(*keys, "a", "b", "dot", "na", "nb")
+    dense = (
         left.groupBy("_block", "_top", "_floor")
         .cogroup(right.groupBy("_block", "_top", "_floor"))
         .applyInPandas(_cosine_block, _COSINE)
     )
+    return plain.unionByName(dense)
 
 
 def user_confidence(signal_lines: DataFrame) -> DataFrame:
