@@ -459,3 +459,16 @@ r AS (SELECT user_type, row_number() OVER (PARTITION BY user_type ORDER BY user_
              (count(*) OVER (PARTITION BY user_type))::BIGINT AS users_in_cohort FROM u)
 SELECT * FROM r WHERE rank <= 100
 """
+
+REPURCHASE_CYCLES_SQL = f"""
+WITH l AS (SELECT user_id, item_id, ticket_datetime AS t FROM ({IMPLICIT_FEEDBACK_SQL}) f WHERE ticket_datetime IS NOT NULL),
+g AS (SELECT item_id, floor(date_diff('microsecond', lag(t) OVER (PARTITION BY user_id, item_id ORDER BY t), t) / 86400000000.0) AS gap
+      FROM l),
+s AS (SELECT item_id, avg(gap) AS a, quantile_cont(gap, 0.5) AS m, min(gap) AS lo, max(gap) AS hi, count(gap) AS n
+      FROM g WHERE gap IS NOT NULL GROUP BY item_id),
+i AS (SELECT DISTINCT item_id FROM l)
+SELECT i.item_id, coalesce(a, 30.0) AS avg_cycle_days, coalesce(m, 30.0) AS median_cycle_days,
+       coalesce(lo, 30.0)::DOUBLE AS min_cycle_days, coalesce(hi, 30.0)::DOUBLE AS max_cycle_days,
+       coalesce(n, 0)::BIGINT AS sample_size
+FROM i LEFT JOIN s USING (item_id)
+"""

@@ -45,4 +45,5 @@ ORACLE_SQL: dict[str, str] = {
     "time_features": A.TIME_FEATURES_SQL,
     "rfm_scores": V.RFM_SCORES_SQL,
     "spending_segmentation": V.SPENDING_SEGMENTATION_SQL,
+    "repurchase_cycles": FT.REPURCHASE_CYCLES_SQL,
 }
