@@ -52,7 +52,14 @@ def top_k(
     k: int | Column | str,
     name: str = "rank",
 ) -> DataFrame:
-    """Keep the first ``k`` rows per partition in ``order``; number them from 1."""
+    """Keep the first ``k`` rows per partition in ``order``; number them from 1.
+
+    A literal ``k`` lets Spark cut each partition to k rows before the shuffle
+    (a group limit per key, a partial top-k for a global list), so no task
+    ever holds a whole key."""
+    if not partition and isinstance(k, int):
+        limited = df.orderBy(*order).limit(k)
+        return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     w = Window.partitionBy(*[col(c) for c in partition]).orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w))
     limit = F.lit(k) if isinstance(k, int) else col(k)
