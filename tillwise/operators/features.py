@@ -472,3 +472,16 @@ SELECT i.item_id, coalesce(a, 30.0) AS avg_cycle_days, coalesce(m, 30.0) AS medi
        coalesce(n, 0)::BIGINT AS sample_size
 FROM i LEFT JOIN s USING (item_id)
 """
+
+SEGMENT_PRICE_BANDS_SQL = f"""
+WITH m AS (SELECT user_id, avg(item_price) AS v FROM ({CLEANED_SQL}) x WHERE user_type = 'loyal' AND user_id IS NOT NULL GROUP BY user_id),
+q AS (SELECT quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS mx FROM m),
+s AS (SELECT CASE WHEN v <= p25 THEN 'small' WHEN v <= p50 THEN 'low_average' WHEN v <= p75 THEN 'average' ELSE 'high' END AS segment
+      FROM m CROSS JOIN q),
+b AS (SELECT 'small' AS segment, 0.0::DOUBLE AS price_min, p25 AS price_max FROM q
+      UNION ALL SELECT 'low_average', p25, p50 FROM q
+      UNION ALL SELECT 'average', p50, p75 FROM q
+      UNION ALL SELECT 'high', p75, mx FROM q)
+SELECT b.segment, b.price_min, b.price_max, count(s.segment)::BIGINT AS user_count
+FROM b LEFT JOIN s USING (segment) GROUP BY b.segment, b.price_min, b.price_max
+"""

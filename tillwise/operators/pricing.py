@@ -352,3 +352,28 @@ SELECT item_id, purchase_count::BIGINT AS purchase_count, min_price, max_price,
             ELSE 'Variable' END AS price_type
 FROM i
 """
+
+PRICE_UNITS_CROSSTAB_SQL = f"""
+WITH l AS (SELECT item_price AS p, units_sold::DOUBLE AS u FROM ({_AL}) a
+           WHERE user_type = 'loyal' AND item_price IS NOT NULL AND NOT isnan(item_price) AND units_sold IS NOT NULL),
+b AS (SELECT CASE WHEN p > 0 AND p <= 2 THEN '(0, 2]' WHEN p > 2 AND p <= 5 THEN '(2, 5]' WHEN p > 5 AND p <= 10 THEN '(5, 10]'
+                  WHEN p > 10 AND p <= 20 THEN '(10, 20]' WHEN p > 20 AND p <= 100 THEN '(20, 100]' END AS price_bin,
+             CASE WHEN u > 0 AND u <= 1 THEN '(0, 1]' WHEN u > 1 AND u <= 2 THEN '(1, 2]' WHEN u > 2 AND u <= 3 THEN '(2, 3]'
+                  WHEN u > 3 AND u <= 5 THEN '(3, 5]' WHEN u > 5 AND u <= 100 THEN '(5, 100]' END AS units_bin
+      FROM l),
+k AS (SELECT * FROM b WHERE price_bin IS NOT NULL AND units_bin IS NOT NULL),
+g AS (SELECT p.price_bin, u.units_bin FROM (SELECT DISTINCT price_bin FROM k) p CROSS JOIN (SELECT DISTINCT units_bin FROM k) u),
+c AS (SELECT g.price_bin, g.units_bin, count(k.price_bin)::BIGINT AS lines
+      FROM g LEFT JOIN k ON g.price_bin = k.price_bin AND g.units_bin = k.units_bin GROUP BY 1, 2)
+SELECT price_bin, units_bin, lines, 100.0 * lines / sum(lines) OVER (PARTITION BY price_bin) AS row_pct FROM c
+"""
+
+PRICE_TRENDS_SQL = f"""
+WITH v AS ({PRICE_VARIATION_SQL}),
+t AS (SELECT item_id FROM v ORDER BY price_cv DESC NULLS LAST, item_id LIMIT 6)
+SELECT item_id, strftime(ticket_datetime, '%Y-%m') AS month, avg(item_price) AS avg_price, count(*)::BIGINT AS lines
+FROM ({_AL}) a
+WHERE user_type = 'loyal' AND item_price IS NOT NULL AND NOT isnan(item_price) AND ticket_datetime IS NOT NULL
+  AND item_id IN (SELECT item_id FROM t)
+GROUP BY item_id, month
+"""

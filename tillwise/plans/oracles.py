@@ -46,4 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "rfm_scores": V.RFM_SCORES_SQL,
     "spending_segmentation": V.SPENDING_SEGMENTATION_SQL,
     "repurchase_cycles": FT.REPURCHASE_CYCLES_SQL,
+    "price_units_crosstab": P.PRICE_UNITS_CROSSTAB_SQL,
+    "price_trends": P.PRICE_TRENDS_SQL,
+    "segment_price_bands": FT.SEGMENT_PRICE_BANDS_SQL,
 }
