@@ -97,3 +97,19 @@ def test_csv_round_trip(spark, sf0001, scratch):
     write_table(lines, os.path.join(scratch, "pos_lines.csv"), fmt="csv")
     back = read_table(spark, scratch, "pos_lines", fmt="csv")
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_ingest_sheets_strict_typing(spark):
+    from tillwise.sources.sheets import ingest_sheets
+
+    # made-up raw export rows; the new export starts with the receipt
+    cols = "a string, b string, c string, d string, e string, f string, g string, h string"
+    loyal = spark.createDataFrame([("1", "10", "2025-01-02 10:00:00", " 3.5 ", " 41 ", "A", "2.0", "nan")], cols)
+    new = spark.createDataFrame([("20", "2", "05/01/2025 08:15", "x", "42", "B", "1.5", "1,25"),
+                                 ("21", "2", "#VALUE!", "4", "42", "B", "-1", " 2 ")], cols)
+    got = sorted(tuple(r) for r in ingest_sheets(loyal, new).collect())
+    assert got == [
+        (1, 10, dt.datetime(2025, 1, 2, 10), 3.5, " 41 ", "A", 2, None, "loyal"),
+        (2, 20, dt.datetime(2025, 1, 5, 8, 15), None, "42", "B", None, None, "new"),
+        (2, 21, None, 4.0, "42", "B", -1, 2.0, "new"),
+    ]

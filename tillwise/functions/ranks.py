@@ -156,7 +156,7 @@ def exact_quantiles(
     need = wanted[0]
     for w in wanted[1:]:
         need = need.unionByName(w)
-    need = need.persist()
+
     lo = ranked.join(F.broadcast(need.select(*group, "_qi", F.col("_lo").alias("_rk"))), [*group, "_rk"])
     hi = ranked.join(F.broadcast(need.select(*group, "_qi", F.col("_hi").alias("_rk"))), [*group, "_rk"])
     pts = need.join(lo.select(*group, "_qi", F.col("_v").alias("_vlo")), [*group, "_qi"]).join(
