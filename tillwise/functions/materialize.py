@@ -1,27 +1,33 @@
 """Cut the lineage of an intermediate result that later steps read many times.
 
-With a checkpoint folder configured on the session (``spark.checkpoint.dir``,
-shared storage on a cluster), the result is written there once as Parquet and
-read back: plans stay short, the reader gets exact size statistics for join
-planning, and a lost executor costs no recomputation. Without such a folder
-the result is cached instead, and lost blocks are recomputed from lineage.
+The result is written as Parquet to the session's checkpoint folder
+(``spark.checkpoint.dir``, shared storage on a cluster) and read back: plans
+stay short, the reader gets exact size statistics for join planning, and a lost
+executor costs no recomputation. Only a local session without such a folder
+gets a new one on the local disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can read and write."""
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+        base = context.getCheckpointDir()
+    return base.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    base = checkpoint_dir(df)
-    if not base:
-        return df.persist()
-    path = f"{base.rstrip('/')}/tillwise-{uuid.uuid4().hex}"
+    path = f"{shared_folder(df.sparkSession)}/tillwise-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
