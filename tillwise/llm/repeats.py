@@ -10,8 +10,9 @@ document that shows a window is the one that keeps it.
 
 Most minimisers occur in one document only, and their windows cannot repeat
 elsewhere. A first pass counts documents by minimiser hash, and only strings of
-shared minimisers are packed and sent. Hash collisions send more, never less;
-windows are compared as text.
+shared minimisers are packed and sent. Hashes are as long as the number of
+documents asks for. Collisions send more, never less; windows are compared as
+text.
 
 Null texts hold no words. Documents without an id keep every word and take none
 from others. Rows with the same id count as one document: they take no words
@@ -21,6 +22,7 @@ from each other. Other columns pass through untouched.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import compress
 
@@ -34,6 +36,8 @@ from tillwise.llm.text import SEPARATORS, record_batch, slices, unused, window_h
 
 WINDOW = 13
 MINIMISER = 3
+#: Hash values for each document, about 30 times the runs it has.
+HASHES_PER_DOCUMENT = 1 << 11
 
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     """Minimum of every ``length`` consecutive values."""
@@ -61,25 +65,25 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def _minimisers(docs: DataFrame, window: int) -> DataFrame:
-    """Columns ``minimiser`` and ``doc_id``, one row for each run."""
-    schema = pa.schema([("minimiser", pa.int64()), ("doc_id", pa.int64())])
+def _minimisers(docs: DataFrame, window: int, mask: int) -> DataFrame:
+    """Columns ``doc_id`` and ``minimiser``, one row for each run."""
+    schema = pa.schema([("doc_id", pa.int64()), ("minimiser", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [super_kmers(text.split(), window)[0] for text in _texts(batch)]
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in found])
-            yield record_batch(schema, np.concatenate(found).view(np.int64), ids)
+            yield record_batch(schema, ids, np.concatenate(found).view(np.int64) & mask)
 
     known = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    return known.mapInArrow(run, "minimiser bigint, doc_id bigint")
+    return known.mapInArrow(run, "doc_id bigint, minimiser bigint")
 
 
-def _packed(docs: DataFrame, shared_column: str, window: int) -> DataFrame:
+def _packed(docs: DataFrame, shared_column: str, window: int, mask: int) -> DataFrame:
     """The runs whose minimiser is in the document's list of shared ones, as
     packed strings; ``version`` tells texts with the same id apart."""
     schema = pa.schema(
-        [("minimiser", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64())]
+        [("minimiser", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int32())]
         + [("first", pa.int32()), ("words", pa.binary())]
     )
 
@@ -91,7 +95,7 @@ def _packed(docs: DataFrame, shared_column: str, window: int) -> DataFrame:
             for doc_id, text, shared in zip(ids, _texts(batch), batch.column(shared_column), strict=True):
                 words = text.split()
                 key, first, end = super_kmers(words, window)
-                key = key.view(np.int64)
+                key = key.view(np.int64) & mask
                 some = np.flatnonzero(np.isin(key, shared.values.to_numpy()))
                 same = np.ones(len(some), np.int64)
                 found.append(np.array([key[some], same * doc_id, same * version(text), first[some]]))
@@ -99,17 +103,17 @@ def _packed(docs: DataFrame, shared_column: str, window: int) -> DataFrame:
                 strings += [b" ".join(words[s:e]) for s, e in zip(first[some].tolist(), ends, strict=True)]
             yield record_batch(schema, *np.concatenate(found, axis=1), strings)
 
-    return docs.mapInArrow(run, "minimiser bigint, doc_id bigint, version bigint, first int, words binary")
+    return docs.mapInArrow(run, "minimiser bigint, doc_id bigint, version int, first int, words binary")
 
 
 def version(text: bytes) -> int:
-    """A signed hash of a whole text."""
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    """A short hash of a whole text."""
+    return xxhash.xxh32_intdigest(text) >> 1
 
 
 def _repeated(packed: DataFrame, window: int) -> DataFrame:
     """Word spans ``first`` to ``last`` of windows that an earlier document has."""
-    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "version")] + [("first", pa.int32()), ("last", pa.int32())])
+    schema = pa.schema([("doc_id", pa.int64()), *((c, pa.int32()) for c in ("version", "first", "last"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, owners = None, {}
@@ -135,19 +139,20 @@ def _repeated(packed: DataFrame, window: int) -> DataFrame:
                 yield record_batch(schema, *zip(*found, strict=True))
 
     met = packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
-    return met.mapInArrow(run, "doc_id bigint, version bigint, first int, last int")
+    return met.mapInArrow(run, "doc_id bigint, version int, first int, last int")
 
 
 def mark_repeats(docs: DataFrame, column: str, window: int = WINDOW) -> DataFrame:
     """Add ``column``: the word ranges (``first`` to ``last``, counted from 0) that
     repeat an earlier document, each with the ``version`` of the text it is for.
     Null where nothing repeats."""
-    runs = _minimisers(docs, window)
+    mask = (1 << min(63, 8 * math.ceil(math.log2(HASHES_PER_DOCUMENT * max(1, docs.count())) / 8))) - 1
+    runs = _minimisers(docs, window, mask)
     counts = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = runs.join(counts.filter("low < high"), "minimiser").groupBy("doc_id")
     # Both joins read the documents in the same way, so that Spark moves their texts once.
     chosen = docs.join(shared.agg(F.collect_set("minimiser").alias(column)), "doc_id", "left")
-    spans = _repeated(_packed(chosen, column, window), window).groupBy("doc_id")
+    spans = _repeated(_packed(chosen, column, window, mask), window).groupBy("doc_id")
     return docs.join(
         spans.agg(F.collect_list(F.struct("version", "first", "last")).alias(column)), "doc_id", "left"
     )
