@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.materialize import shared_folder
-from tillwise.llm import byte_bpe, content_lines, mixing, repeats, sharding, simhash
+from tillwise.llm import byte_bpe, content_lines, lm_scoring, mixing, repeats, sharding, simhash, topk
 
 SHARDS = 40
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -62,3 +62,15 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document loses to earlier ones, and a digest of the rest."""
     return repeats.repeat_digests(_table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_scoring.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return topk.top_k(vectors, vectors.filter("id % 50 = 0"), 5)
