@@ -123,7 +123,7 @@ def train(texts: DataFrame, words, seed: int = 1) -> GatedModel:
 
         schema = "part bigint, n bigint, model binary"
         trainers = max(1, -(-some.count() // TRAINER_ROWS))
-        fitted = some.repartition(trainers, F.xxhash64("tokens")).mapInArrow(fit, schema)
+        fitted = some.repartition(trainers).mapInArrow(fit, schema)
         averaged = fitted.repartition(min(trainers, 8)).mapInArrow(_average, schema)
         models = list(_average(averaged.toArrow().to_batches()))
         if models:
