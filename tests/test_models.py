@@ -86,14 +86,14 @@ def test_popularity_scores(spark):
     assert pop["B"].recency_score == 1.0 and pop["A"].recency_score == 0.0
 
 
-def test_cosine_heavy_customers_match_numpy(spark):
+def test_cosine_of_customers_with_many_tiles(spark):
     rnd = random.Random(8)
     # two customers with long histories and many short ones
     rows = [line(user="big1", item=f"I{j}", ticket=j) for j in range(25)]
     rows += [line(user="big2", item=f"I{j}", ticket=100 + j) for j in range(0, 30, 2)]
     rows += [line(user=f"u{rnd.randint(0, 15)}", item=f"I{rnd.randint(0, 34)}", ticket=200 + i) for i in range(150)]
     df = lines_df(spark, rows)
-    got = {(r.item_id, r.similar_item_id): (r.similarity, r["rank"]) for r in M.cosine_similarity(df, top=5, heavy_history=10).collect()}
+    got = {(r.item_id, r.similar_item_id): (r.similarity, r["rank"]) for r in M.cosine_similarity(df, top=5, tile=5).collect()}
     users = sorted({r[4] for r in rows})
     items = sorted({r[5] for r in rows})
     mat = np.zeros((len(items), len(users)))

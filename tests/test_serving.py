@@ -74,8 +74,9 @@ def test_holdout_evaluation_against_brute_force(spark):
     test = spark.createDataFrame(
         [("u1", "A"), ("u1", "A"), ("u1", "D"), ("u2", "E"), ("u3", "A"), (None, "A")], "user_id string, item_id string"
     )
-    got = {r.primary_model: r for r in holdout_hit_rate(recs, test).collect()}
+    train = spark.createDataFrame([("u1", "D"), ("u9", "A")], "user_id string, item_id string")
+    got = {r.primary_model: r for r in holdout_hit_rate(recs, train, test).collect()}
     h = got["hybrid"]
-    assert h.customers == 2 and h.hit_rate == 0.5 and abs(h.precision - 1 / 3) < 1e-12 and abs(h.recall - 1 / 3) < 1e-12
+    assert h.customers == 2 and h.hit_rate == 0.5 and abs(h.precision - 1 / 3) < 1e-12 and h.recall == 0.5
     c = got["item_cf"]
     assert c.customers == 1 and c.hit_rate == 1.0 and c.precision == 1.0 and c.recall == 1.0

@@ -10,17 +10,23 @@ landing whole in one task.
 
 from __future__ import annotations
 
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import clip, days_between, nan_to_null, round_half_up
+from tillwise.functions.materialize import materialize
 from tillwise.functions.ranks import asc, desc, exact_quantiles, ordered_index, ts_key
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import CLEANED_SQL
 from tillwise.sources.tables import LINE_COLUMNS
 
 
+SALTS = 32
+
+
 def training_lines(cleaned: DataFrame) -> DataFrame:
     """Cleaned loyal lines with both ids present."""
     return cleaned.filter(
@@ -40,11 +46,16 @@ def _log_ratio(x: F.Column, p: Params) -> F.Column:
 
 def implicit_feedback(cleaned: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Implicit preference per training line: price against the user's mean
-    price and units against the item's mean units, each log1p-then-clipped."""
+    price and units against the item's mean units, each log1p-then-clipped.
+
+    The means are repeated for ``SALTS`` salts and lines are salted by receipt,
+    so the lines of a hot item or user meet theirs in many tasks."""
     lines = training_lines(cleaned)
     user_mean = lines.groupBy("user_id").agg(F.avg("item_price").alias("_um"))
     item_mean = lines.groupBy("item_id").agg(F.avg("units_sold").alias("_im"))
-    j = lines.join(user_mean, "user_id").join(item_mean, "item_id")
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_salt")
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64("ticket_number", "item_price"), F.lit(SALTS)))
+    j = salted.join(user_mean.select("*", salts), ["user_id", "_salt"]).join(item_mean.select("*", salts), ["item_id", "_salt"])
     s = F.when(F.col("_um") > 0, F.col("item_price") / F.col("_um")).otherwise(F.lit(1.0))
     q = F.when(F.col("_im") > 0, F.col("units_sold") / F.col("_im")).otherwise(F.lit(1.0))
     signal = F.pow(_log_ratio(s, p), p.signal_price_exponent) * F.pow(_log_ratio(q, p), p.signal_units_exponent)
@@ -368,19 +379,31 @@ def _line_key() -> list[F.Column]:
     return keys
 
 
-def _exact_share(n: F.Column, share: float) -> F.Column:
-    """n * share in decimal arithmetic, so floor and ceil see no binary rounding."""
-    return n.cast("decimal(20,0)") * F.lit(repr(share)).cast("decimal(12,10)")
+def _first_share(lines: DataFrame, coarse: F.Column, key: list[F.Column], share: str, up: bool) -> DataFrame:
+    """Add ``_first``: whether a line is among the first ``share`` of all lines by
+    ``key``, rounded up or down. ``coarse`` is a number that never falls along the
+    order (null last). Lines are counted by it, and only those where the cut
+    falls are ordered."""
+    lines = lines.withColumn("_c", coarse)
+    counts = lines.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = materialize(ordered_index(counts, asc("_c"), running="_n", running_name="_to"))
+    total = ordered.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    wanted = int((Decimal(total) * Decimal(share)).to_integral_value(ROUND_CEILING if up else ROUND_FLOOR))
+    cut = ordered.filter(F.col("_to") > wanted).orderBy("_to").first()
+    if cut is None:
+        return lines.withColumn("_first", F.lit(True)).drop("_c")
+    at = F.col("_c").eqNullSafe(F.lit(cut["_c"]).cast("bigint"))
+    before = F.col("_c") < cut["_c"] if cut["_c"] is not None else F.col("_c").isNotNull()
+    split = ordered_index(lines.filter(at), key, name="_pos", start=cut["_to"] - cut["_n"])
+    rest = lines.filter(~at).withColumn("_first", F.coalesce(before, F.lit(False)))
+    return rest.unionByName(split.withColumn("_first", F.col("_pos") < wanted).drop("_pos")).drop("_c")
 
 
 def time_split(cleaned: DataFrame, test_size: float = 0.2) -> DataFrame:
     """The first floor((1 - test_size) N) lines by time (then all other columns)
     are 'train', the rest 'test'. The cut is by row."""
-    ranked = ordered_index(cleaned, _line_key(), name="_pos", start=0)
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    out = attach_scalars(ranked, n)
-    train = F.col("_pos") < F.floor(_exact_share(F.col("_n"), 1.0 - test_size))
-    return out.select(*LINE_COLUMNS, F.when(train, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    cut = _first_share(cleaned, ts_key("ticket_datetime"), _line_key(), repr(1.0 - test_size), up=False)
+    return cut.select(*LINE_COLUMNS, F.when(F.col("_first"), "train").otherwise("test").alias("split"))
 
 
 def random_split(cleaned: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -388,11 +411,8 @@ def random_split(cleaned: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     is a seeded hash of the line's values, so it is the same on every run
     whatever the partitioning."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_COLUMNS])
-    ranked = ordered_index(cleaned, [h] + _line_key(), name="_pos", start=0)
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    out = attach_scalars(ranked, n)
-    test = F.col("_pos") < F.ceil(_exact_share(F.col("_n"), test_size))
-    return out.select(*LINE_COLUMNS, F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    cut = _first_share(cleaned, F.shiftright(h, 44), [h, *_line_key()], repr(test_size), up=True)
+    return cut.select(*LINE_COLUMNS, F.when(F.col("_first"), "test").otherwise("train").alias("split"))
 
 
 def approx_quantiles(values: DataFrame, value: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -5,15 +5,8 @@ of the training set, implicit ALS factors and per-user confidence.
 
 from __future__ import annotations
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import days_between, nan_to_null
@@ -23,9 +16,8 @@ from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import CLEANED_SQL
 from tillwise.operators.features import IMPLICIT_FEEDBACK_SQL, training_lines
 
-# The block functions run in Python workers; ship them by value so executors
-# do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Items of one customer or receipt that meet in one join key.
+TILE = 1000
 
 
 def _min_max(c: str) -> F.Column:
@@ -80,15 +72,44 @@ def popularity_model(cleaned: DataFrame, p: Params = DEFAULT) -> DataFrame:
     )
 
 
+def shared_products(rows: DataFrame, group: str, value: str, tile: int = TILE) -> DataFrame:
+    """Per pair of items ``a < b`` the sum, over all groups that hold both, of
+    the product of their values. ``rows`` has one row per (group, item).
+
+    A group's items are dealt into tiles of about ``tile`` items, and tiles meet
+    two by two, each pair once, so that no task joins a whole large group. Pair
+    sums are combined map-side."""
+    tiles = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / tile).alias("_tiles"))
+    own = F.pmod(F.xxhash64("item_id"), F.col("_tiles"))
+    dealt = rows.join(tiles, group).select(group, "item_id", value, "_tiles", own.alias("_t"))
+    left = dealt.select(
+        group, F.col("_t").alias("_i"), F.explode(F.sequence("_t", F.col("_tiles") - 1)).alias("_j"),
+        F.col("item_id").alias("x"), F.col(value).alias("vx"),
+    )
+    right = dealt.select(
+        group, F.explode(F.sequence(F.lit(0).cast("bigint"), "_t")).alias("_i"), F.col("_t").alias("_j"),
+        F.col("item_id").alias("y"), F.col(value).alias("vy"),
+    )
+    once = (F.col("_i") < F.col("_j")) | (F.col("x") < F.col("y"))
+    pairs = left.join(right, [group, "_i", "_j"]).filter(once)
+    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
+        F.sum(F.col("vx") * F.col("vy")).alias("product")
+    )
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``a`` and ``b`` also as ``b`` and ``a``."""
+    others = [c for c in pairs.columns if c not in ("a", "b")]
+    return pairs.union(pairs.select("b", "a", *others))
+
+
 def copurchase_similarity(signal_lines: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Signal-weighted co-purchase similarity over receipts of at least two lines.
 
     W(a, b) sums sqrt(sig_i * sig_j) over ordered pairs of different lines of a
     receipt. Lines are first reduced to one row per (receipt, item) with
     R = sum(sqrt(sig)) and S = sum(sig), so a receipt adds R(a) R(b) to
-    W(a, b) and R(a)^2 - S(a) to W(a, a) when the item repeats. The self-join
-    on the receipt emits pairs of distinct items of one receipt only, and the
-    pair sums are combined map-side before the shuffle."""
+    W(a, b) and R(a)^2 - S(a) to W(a, a) when the item repeats."""
     lines = signal_lines.filter(F.col("ticket_number").isNotNull())
     sig = nan_to_null("implicit_signal")
     per = lines.groupBy("ticket_number", "item_id").agg(
@@ -99,21 +120,10 @@ def copurchase_similarity(signal_lines: DataFrame, p: Params = DEFAULT) -> DataF
     baskets = per.groupBy("ticket_number").agg(F.sum("c").alias("_size")).filter(F.col("_size") >= 2)
     per = per.join(baskets.select("ticket_number"), "ticket_number", "left_semi")
     norms = per.groupBy("item_id").agg(F.sum("s").alias("n"))
-    a = per.select("ticket_number", F.col("item_id").alias("a"), F.col("r").alias("ra"), F.col("s").alias("sa"), F.col("c").alias("ca"))
-    b = per.select("ticket_number", F.col("item_id").alias("b"), F.col("r").alias("rb"))
-    pairs = (
-        a.join(b, "ticket_number")
-        .filter((F.col("a") != F.col("b")) | (F.col("ca") >= 2))
-        .select(
-            "a",
-            "b",
-            F.when(F.col("a") == F.col("b"), F.col("ra") * F.col("ra") - F.col("sa"))
-            .otherwise(F.col("ra") * F.col("rb"))
-            .alias("w"),
-        )
-        .groupBy("a", "b")
-        .agg(F.sum("w").alias("weight"))
-        .filter(F.col("weight") >= p.item_cf_min_weight)
+    repeated = per.filter("c >= 2").groupBy(F.col("item_id").alias("a"), F.col("item_id").alias("b"))
+    apart = both_ways(shared_products(per, "ticket_number", "r").withColumnRenamed("product", "weight"))
+    pairs = apart.union(repeated.agg(F.sum(F.col("r") * F.col("r") - F.col("s")).alias("weight"))).filter(
+        F.col("weight") >= p.item_cf_min_weight
     )
     na = norms.select(F.col("item_id").alias("a"), F.col("n").alias("na"))
     nb = norms.select(F.col("item_id").alias("b"), F.col("n").alias("nb"))
@@ -143,111 +153,25 @@ def item_confidence(popularity: DataFrame, sims: DataFrame) -> DataFrame:
     )
 
 
-HEAVY_HISTORY = 20_000
-ROW_BLOCK_ITEMS = 2048
-
-_COSINE = T.StructType(
-    [
-        T.StructField("item_id", T.StringType()),
-        T.StructField("similar_item_id", T.StringType()),
-        T.StructField("similarity", T.DoubleType()),
-        T.StructField("rank", T.IntegerType()),
-    ]
-)
-
-
-def _cosine_block(key, heavy: pd.DataFrame, light: pd.DataFrame) -> pd.DataFrame:
-    """Top neighbours of one block of items: the heavy customers' dot products
-    come from a dense product of their count matrix, the light customers'
-    from the pre-summed pair table; only each item's best rows leave the task."""
-    block, top, floor = int(key[0]), int(key[1]), float(key[2])
-    parts = []
-    if not heavy.empty:
-        users = pd.Index(heavy["user_id"].unique())
-        items = pd.Index(heavy["item_id"].unique())
-        m = np.zeros((len(users), len(items)))
-        m[users.get_indexer(heavy["user_id"]), items.get_indexer(heavy["item_id"])] = heavy["c"].to_numpy()
-        rows = heavy.loc[heavy["_rb"] == block, "item_id"].unique()
-        if len(rows):
-            ri = items.get_indexer(rows)
-            gram = m[:, ri].T @ m
-            a_idx, b_idx = np.nonzero(gram)
-            parts.append(pd.DataFrame({"a": rows[a_idx], "b": items.to_numpy()[b_idx], "dot": gram[a_idx, b_idx]}))
-    if not light.empty:
-        parts.append(light[["a", "b", "dot"]])
-    if not parts:
-        return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in
-                             [("item_id", "object"), ("similar_item_id", "object"), ("similarity", "float64"), ("rank", "int32")]})
-    dots = pd.concat(parts, ignore_index=True)
-    dots = dots[dots["a"] != dots["b"]].groupby(["a", "b"], as_index=False)["dot"].sum()
-    norms = pd.concat([heavy[["item_id", "norm"]], light[["a", "na"]].rename(columns={"a": "item_id", "na": "norm"}),
-                       light[["b", "nb"]].rename(columns={"b": "item_id", "nb": "norm"})]).drop_duplicates("item_id")
-    nm = norms.set_index("item_id")["norm"]
-    dots["similarity"] = dots["dot"] / (nm.reindex(dots["a"]).to_numpy() * nm.reindex(dots["b"]).to_numpy())
-    dots = dots[dots["similarity"] > floor].sort_values(["a", "similarity", "b"], ascending=[True, False, True])
-    dots["rank"] = dots.groupby("a").cumcount() + 1
-    dots = dots[dots["rank"] <= top]
-    return pd.DataFrame({"item_id": dots["a"].to_numpy(), "similar_item_id": dots["b"].to_numpy(),
-                         "similarity": dots["similarity"].to_numpy(), "rank": dots["rank"].to_numpy().astype("int32")})
-
-
-def cosine_similarity(
-    cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01, heavy_history: int = HEAVY_HISTORY
-) -> DataFrame:
+def cosine_similarity(cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01, tile: int = TILE) -> DataFrame:
     """Cosine between items as vectors of per-customer line counts, top
-    neighbours per item.
-
-    Customers with at most ``heavy_history`` distinct items are joined on the
-    customer, so each emits at most heavy_history^2 pairs, summed map-side
-    (the default keeps that below half a billion pairs per customer).
-    The few customers above it (a shared staff card, say) never emit pairs:
-    their counts form a dense matrix whose Gram product is computed per block
-    of items inside one vectorised task, added to the light pair sums, and cut
-    to the top neighbours there."""
+    neighbours per item."""
     base = cleaned.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
     counts = materialize(base.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("c")))
     norms = counts.groupBy("item_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    degree = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    heavy_users = degree.filter(F.col("_deg") > heavy_history).select("user_id")
-    light = counts.join(heavy_users, "user_id", "left_anti")
-    a = light.select("user_id", F.col("item_id").alias("a"), F.col("c").alias("ca"))
-    b = light.select("user_id", F.col("item_id").alias("b"), F.col("c").alias("cb"))
-    dots = a.join(b, "user_id").filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum(F.col("ca") * F.col("cb")).alias("dot"))
+    dots = shared_products(counts, "user_id", "c", tile)
     na = norms.select(F.col("item_id").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("item_id").alias("b"), F.col("norm").alias("nb"))
-    light_rows = dots.join(na, "a").join(nb, "b")
-
-    def jvm_top(rows: DataFrame) -> DataFrame:
-        sims = rows.withColumn("similarity", F.col("dot") / (F.col("na") * F.col("nb"))).filter(
-            F.col("similarity") > min_similarity
-        )
-        ranked = top_k(sims, ["a"], [F.col("similarity").desc(), F.col("b")], top)
-        return ranked.select(
-            F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
-        )
-
-    if heavy_users.limit(1).count() == 0:
-        return jvm_top(light_rows)
-    heavy = materialize(counts.join(heavy_users, "user_id", "left_semi").join(norms, "item_id"))
-    heavy_items = heavy.select(F.col("item_id").alias("a")).distinct()
-    n_items = heavy_items.count()
-    blocks = max(1, math.ceil(n_items / ROW_BLOCK_ITEMS))
-    heavy = heavy.withColumn("_rb", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
-    replicated = heavy.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    # items no heavy customer bought keep the plain path; the rest meet the dense part
-    plain = jvm_top(light_rows.join(heavy_items, "a", "left_anti"))
-    mixed = light_rows.join(heavy_items, "a", "left_semi").withColumn(
-        "_block", F.pmod(F.xxhash64("a"), F.lit(blocks)).cast("int")
+    half = (
+        dots.join(na, "a")
+        .join(nb, "b")
+        .select("a", "b", (F.col("product") / (F.col("na") * F.col("nb"))).alias("similarity"))
+        .filter(F.col("similarity") > min_similarity)
     )
-    keys = [F.col("_block"), F.lit(top).alias("_top"), F.lit(float(min_similarity)).alias("_floor")]
-    left = replicated.select(*keys, "user_id", "item_id", "c", "norm", "_rb")
-    right = mixed.select(*keys, "a", "b", "dot", "na", "nb")
-    dense = (
-        left.groupBy("_block", "_top", "_floor")
-        .cogroup(right.groupBy("_block", "_top", "_floor"))
-        .applyInPandas(_cosine_block, _COSINE)
+    ranked = top_k(both_ways(half), ["a"], [F.col("similarity").desc(), F.col("b")], top)
+    return ranked.select(
+        F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
     )
-    return plain.unionByName(dense)
 
 
 def user_confidence(signal_lines: DataFrame) -> DataFrame:

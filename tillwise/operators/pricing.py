@@ -87,7 +87,8 @@ def price_trends(lines: DataFrame, variation: DataFrame, top: int = 6) -> DataFr
 def price_periods(lines: DataFrame) -> DataFrame:
     """Label each month Low, Normal or High by its rounded mean price against
     the mean and sample std of all rounded monthly means."""
-    base = loyal_priced_lines(lines).filter(F.col("ticket_datetime").isNotNull())
+    real_price = F.col("item_price").isNotNull() & ~F.isnan("item_price")
+    base = lines.filter((F.col("user_type") == "loyal") & real_price & F.col("ticket_datetime").isNotNull())
     months = base.groupBy(F.date_format("ticket_datetime", "yyyy-MM").alias("month")).agg(
         round_half_up(F.avg("item_price"), 2).alias("avg_price"),
         round_half_up(F.percentile("item_price", 0.5), 2).alias("median_price"),

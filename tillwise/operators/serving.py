@@ -25,7 +25,6 @@ from tillwise.sources.tables import LINE_COLUMNS
 # fills one price band, and a range of any width spans few buckets.
 _NONPOSITIVE_BUCKET = -100_000
 _BUCKETS_PER_OCTAVE = 4
-_MAX_N = 20
 
 
 def price_bucket(price: Column) -> Column:
@@ -34,7 +33,7 @@ def price_bucket(price: Column) -> Column:
     )
 
 
-def top_items_in_price_range(items: DataFrame, ranges: DataFrame, max_n: int = _MAX_N) -> DataFrame:
+def top_items_in_price_range(items: DataFrame, ranges: DataFrame, max_n: int = DEFAULT.max_n) -> DataFrame:
     """The first ``max_n`` items by ``pop_rank`` whose price lies in each range.
 
     ``items``: ``item_id, price, pop_rank``. ``ranges``: ``range_id, lo, hi``
@@ -61,13 +60,13 @@ def top_items_in_price_range(items: DataFrame, ranges: DataFrame, max_n: int = _
     return top_k(cands, ["range_id"], [F.col("pop_rank")], max_n)
 
 
-def _ranged_popular(req: DataFrame, model: Model, lo: Column, hi: Column, n: Column) -> DataFrame:
+def _ranged_popular(req: DataFrame, model: Model, lo: Column, hi: Column, n: Column, max_n: int) -> DataFrame:
     """Top n popular items within [lo, hi] for each request, via distinct ranges."""
     finite = F.when(hi != F.lit(float("inf")), hi)
     keyed = req.withColumns({"_lo": lo, "_hi": finite}).withColumn("range_id", F.xxhash64("_lo", "_hi"))
     ranges = keyed.select("range_id", F.col("_lo").alias("lo"), F.col("_hi").alias("hi")).distinct()
     items = model.popularity.select("item_id", F.col("avg_price").alias("price"), "pop_rank")
-    top = top_items_in_price_range(items, ranges)
+    top = top_items_in_price_range(items, ranges, max_n)
     pop = model.popularity.select("item_id", "popularity_score", "avg_price")
     return (
         keyed.select("request_id", "range_id", n.alias("_n"))
@@ -96,7 +95,7 @@ def visitor_recommendations(req: DataFrame, model: Model, p: Params = DEFAULT) -
     """Popular items for anyone under an optional price cap; n outside 1..20 gives nothing."""
     n = F.coalesce(F.col("n"), F.lit(p.default_n))
     r = req.withColumn("_n", n).filter((F.col("_n") >= 1) & (F.col("_n") <= p.max_n))
-    rows = _ranged_popular(r, model, F.lit(None).cast("double"), F.col("price_max"), F.col("_n"))
+    rows = _ranged_popular(r, model, F.lit(None).cast("double"), F.col("price_max"), F.col("_n"), p.max_n)
     return _popular_rows(rows, "Popular item - trending among customers")
 
 
@@ -111,7 +110,7 @@ def cold_start(routed: DataFrame, model: Model, p: Params = DEFAULT) -> DataFram
     has_f = f.isNotNull() & (f != 0)
     lo = F.when(has_f, F.lit(0.5) * f).otherwise(F.col("_alo"))
     hi = F.when(has_f, F.lit(3.0) * f).otherwise(F.col("_ahi"))
-    rows = _ranged_popular(r, model, lo, hi, F.col("n"))
+    rows = _ranged_popular(r, model, lo, hi, F.col("n"), p.max_n)
     conf = clip(F.lit(0.3) * F.least(F.col("popularity_score") + F.lit(0.5), F.lit(1.0)), p.confidence_min, p.confidence_max)
     return _popular_rows(rows, "Popular item in your price range", conf)
 
@@ -134,11 +133,11 @@ def recommend(req: DataFrame, model: Model, p: Params = DEFAULT) -> DataFrame:
     personal = rerank(G.all_pools(routed, model, p), routed, model, p)
     anonymous = cold_start(routed, model, p)
     recs = price_filter(personal.unionByName(anonymous), routed)
-    recs = top_k(recs, ["request_id"], [F.col("rank")], _MAX_N, name="_r").withColumn("rank", F.col("_r").cast("int")).drop("_r")
+    recs = top_k(recs, ["request_id"], [F.col("rank")], p.max_n, name="_r").withColumn("rank", F.col("_r").cast("int")).drop("_r")
     recs = recs.persist()
     answered = recs.select("request_id").distinct()
     empty = routed.join(answered, "request_id", "left_anti")
-    fallback = G.popular_candidates(empty, model, _MAX_N)
+    fallback = G.popular_candidates(empty, model, p.max_n)
     fallback = fallback.join(empty.select("request_id", "n"), "request_id").filter(F.col("rank") <= F.col("n"))
     fallback = fallback.join(model.popularity.select("item_id", "avg_price"), "item_id").select(
         "request_id",
@@ -407,11 +406,13 @@ def holdout_requests(train: DataFrame, test: DataFrame, n: int = 10) -> DataFram
     )
 
 
-def holdout_hit_rate(recs: DataFrame, test: DataFrame) -> DataFrame:
-    """Quality of recommendations against the purchases of a later period,
+def holdout_hit_rate(recs: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Quality of recommendations against what customers bought for the first
+    time in a later period,
     per primary model: customers, the share with at least one hit, precision
     (hits per recommendation) and recall (hits per new item bought later)."""
     bought = test.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    bought = bought.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     marked = recs.join(bought.withColumn("_hit", F.lit(1)), ["user_id", "item_id"], "left")
     per_user = marked.groupBy("primary_model", "user_id").agg(
         F.count(F.lit(1)).alias("_recs"), F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hits")

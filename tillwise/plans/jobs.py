@@ -22,7 +22,7 @@ from tillwise.operators import features as FT
 from tillwise.operators import models as M
 from tillwise.operators import segments as V
 from tillwise.operators.model import TABLES, Model, fit
-from tillwise.sources.sheets import LOYAL_ORDER, NEW_ORDER, by_position, combine_cohorts, coerce_sheet_lines
+from tillwise.sources.sheets import LOYAL_ORDER, NEW_ORDER, by_position, combine_cohorts, coerce_sheet_lines, ingest_sheets
 from tillwise.sources.tables import LINE_COLUMNS
 
 MODEL_VERSION = "1"
@@ -72,7 +72,9 @@ def write_json_row(spark: SparkSession, record: dict, path: str) -> DataFrame:
 def clean_exports(loyal_sheet: DataFrame, new_sheet: DataFrame, out: str) -> DataFrame:
     """Read both raw exports by position, quarantine lines without a usable
     time, audit zero-price items, clean each sheet, validate, and write the
-    cleaned lines per cohort. Returns the cleaned lines as written."""
+    cleaned lines per cohort. Returns the cleaned lines as written.
+
+    The audits look at lines before missing numbers get their defaults."""
     spark = loyal_sheet.sparkSession
     typed = combine_cohorts(
         coerce_sheet_lines(by_position(loyal_sheet, LOYAL_ORDER, "loyal")),
@@ -81,17 +83,27 @@ def clean_exports(loyal_sheet: DataFrame, new_sheet: DataFrame, out: str) -> Dat
     bad_time = F.col("ticket_datetime").isNull()
     write_table(typed.filter(bad_time), f"{out}/quarantine")
     lines = typed.filter(~bad_time)
-    zero = C.zero_price_items(lines)
+    raw = ingest_sheets(loyal_sheet, new_sheet).filter(~bad_time)
+    zero = C.zero_price_items(raw)
     write_table(zero, f"{out}/zero_price_items", fmt="csv")
     cleaned = C.clean_basic(lines)
     write_table(cleaned, f"{out}/cleaned", partition_by=["user_type"])
     written = spark.read.parquet(f"{out}/cleaned").select(*LINE_COLUMNS)
-    write_table(C.cleaning_summary(lines, zero), f"{out}/cleaning_summary", fmt="csv")
+    write_table(C.cleaning_summary(raw, zero), f"{out}/cleaning_summary", fmt="csv")
     report = C.validate_transactions(written)
     write_table(report, f"{out}/validation", fmt="csv")
     return written
 
 
+def strict_clean(lines: DataFrame, as_of: dt.datetime, out: str) -> DataFrame:
+    """Clean strictly and write the lines, then a report of the rows in and out
+    per cohort. Returns the cleaned lines."""
+    write_table(C.clean_strict(lines, as_of), f"{out}/cleaned")
+    written = lines.sparkSession.read.parquet(f"{out}/cleaned")
+    write_table(C.strict_clean_report(lines, written), f"{out}/report")
+    return written
+
+
 # ---------------------------------------------------------------- training set
 
 
@@ -224,12 +236,14 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 
 def rfm_segmentation(lines: DataFrame, out: str) -> DataFrame:
-    """Score and label every customer by RFM; write the ordered results and
-    the segment summary; return the results."""
+    """Score and label every customer by RFM; write the results, an ordered
+    export of them and the segment summary; return the results."""
     spark = lines.sparkSession
     segs = V.rfm_segments(V.rfm_scores(V.rfm_metrics(V.ticket_level(lines))))
+    write_table(segs, f"{out}/rfm_segments")
+    segs = spark.read.parquet(f"{out}/rfm_segments")
     write_table(V.rfm_results_ordered(segs), f"{out}/rfm_results", fmt="csv")
-    written = spark.read.option("header", True).schema(V.rfm_results(segs).schema).csv(f"{out}/rfm_results")
+    written = V.rfm_results(segs)
     write_table(V.rfm_summary(written), f"{out}/rfm_summary", fmt="csv")
     return written
 

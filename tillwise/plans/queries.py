@@ -27,7 +27,7 @@ from tillwise.operators.requests import validate_requests as _validate
 from tillwise.operators.rerank import rerank as _rerank
 from tillwise.operators.model import TABLES
 from tillwise.plans import jobs as J
-from tillwise.plans.folders import job_folder
+from tillwise.plans.folders import job_folder, stable_folder
 from tillwise.sources.sheets import ingest_sheets as _ingest_sheets
 from tillwise.sources.tables import read_pos_lines, read_table, table_path
 from tillwise.streaming import till_stream as ST
@@ -39,6 +39,11 @@ def pos_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_pos_lines(spark, root)
 
 
+def read_sheet(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw export with its own headers; columns are told apart by position."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def cleaned_lines(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_basic(pos_lines(spark, root))
 
@@ -72,11 +77,11 @@ def validate_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strict_clean(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_strict(pos_lines(spark, root), STRICT_AS_OF)
+    return J.strict_clean(pos_lines(spark, root), STRICT_AS_OF, job_folder(spark, "strict_clean"))
 
 
 def ingest_sheet_exports(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_sheets(read_table(spark, root, "loyal_sheet"), read_table(spark, root, "new_sheet"))
+    return _ingest_sheets(read_sheet(spark, root, "loyal_sheet"), read_sheet(spark, root, "new_sheet"))
 
 
 # ---------------------------------------------------------------- analytics
@@ -454,7 +459,7 @@ def ingest_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_exports(spark: SparkSession, root: str) -> DataFrame:
     return J.clean_exports(
-        read_table(spark, root, "loyal_sheet"), read_table(spark, root, "new_sheet"), job_folder(spark, "clean_exports")
+        read_sheet(spark, root, "loyal_sheet"), read_sheet(spark, root, "new_sheet"), job_folder(spark, "clean_exports")
     )
 
 
@@ -463,7 +468,9 @@ def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_training_set(spark: SparkSession, root: str) -> DataFrame:
-    return J.resume_training_set(pos_lines(spark, root), job_folder(spark, "resume_training_set"))
+    """Reuses the cleaned lines that an earlier call wrote for the same input."""
+    folder = stable_folder(spark, "resume_training_set", table_path(root, "pos_lines"))
+    return J.resume_training_set(pos_lines(spark, root), folder)
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
@@ -499,13 +506,15 @@ def _line_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
 
 
 def stream_clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_clean_lines")
+    """Continues where an earlier call for the same input stopped."""
+    folder = stable_folder(spark, "stream_clean_lines", table_path(root, "pos_lines"), growing=True)
     source, glob = _line_source(spark, root)
     return ST.stream_clean_lines(spark, source, f"{folder}/cleaned", f"{folder}/checkpoint", glob=glob)
 
 
 def stream_item_sales(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "stream_item_sales")
+    """Continues where an earlier call for the same input stopped."""
+    folder = stable_folder(spark, "stream_item_sales", table_path(root, "pos_lines"), growing=True)
     source, glob = _line_source(spark, root)
     return ST.stream_item_sales(spark, source, f"{folder}/out", f"{folder}/checkpoint", glob=glob)
 
@@ -519,4 +528,4 @@ def holdout_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     test = split.filter(F.col("split") == "test").select(*cols)
     model = fit(train, train_als=True)
     recs = S.recommend(S.holdout_requests(train, test), model)
-    return S.holdout_hit_rate(recs, test)
+    return S.holdout_hit_rate(recs, train, test)

@@ -53,6 +53,7 @@ def stream_clean_lines(
 
     With ``until_caught_up`` the query processes everything available and
     stops (``availableNow``); otherwise it keeps running. Returns the table."""
+    use_disk_state(spark)
     cleaned = clean_line_stream(read_line_stream(spark, source, glob, max_files))
     writer = (
         cleaned.writeStream.format("parquet")
@@ -87,6 +88,7 @@ def stream_item_sales(
     latest sale per item over de-duplicated lines, the other counts distinct
     buyers per item over de-duplicated (item, buyer) pairs. Each rewrites its
     complete result per micro-batch; the answer is their join."""
+    use_disk_state(spark)
     lines = clean_line_stream(read_line_stream(spark, source, glob, max_files)).filter(
         (F.col("user_type") == "loyal") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     )
