@@ -155,7 +155,7 @@ def _score(texts: DataFrame, words, model: GatedModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = words.value
         own = GatedModel(known.vocabulary_counts).unpack(packed.value)
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             rows, ids = [], []
             for text in batch.column("text"):
                 tokens = tokens_of(text.as_py())
