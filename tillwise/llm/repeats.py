@@ -29,7 +29,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.text import SEPARATORS, record_batch, slices, unused, window_hashes
@@ -148,8 +148,9 @@ def mark_repeats(docs: DataFrame, column: str, window: int = WINDOW) -> DataFram
     Null where nothing repeats."""
     mask = (1 << min(63, 8 * math.ceil(math.log2(HASHES_PER_DOCUMENT * max(1, docs.count())) / 8))) - 1
     runs = _minimisers(docs, window, mask)
-    counts = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = runs.join(counts.filter("low < high"), "minimiser").groupBy("doc_id")
+    same = Window.partitionBy("minimiser")
+    shared = runs.withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
+    shared = shared.filter("several").groupBy("doc_id")
     # Both joins read the documents in the same way, so that Spark moves their texts once.
     chosen = docs.join(shared.agg(F.collect_set("minimiser").alias(column)), "doc_id", "left")
     spans = _repeated(_packed(chosen, column, window, mask), window).groupBy("doc_id")
