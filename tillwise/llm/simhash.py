@@ -39,35 +39,43 @@ SHARD_ROWS = 1 << 15
 SAMPLE_PER_SHARD = 64
 _LEAF = 192
 _PAIRS = 1 << 22
+_HASHES = 1 << 15
 
 
 def fingerprints(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
-    """Unsigned 64-bit fingerprints; A-Z count as a-z."""
+    """Unsigned 64-bit fingerprints; A-Z count as a-z.
+
+    Shingles are hashed and counted ``_HASHES`` at a time, however long a text is."""
+    ones, counts = np.zeros((len(texts), 64), np.int64), np.zeros(len(texts), np.int64)
     hashes: list[int] = []
-    counts = np.zeros(len(texts), np.int64)
+    owners: list[int] = []
+    firsts: list[int] = []
     hashed = xxhash.xxh64_intdigest
+
+    def tally() -> None:
+        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
+        ones[owners] += np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
+        for held in (hashes, owners, firsts):
+            held.clear()
+
     for i, text in enumerate(texts):
         words = text.lower().split()
         if not words:
             continue
         joined = b" ".join(words)
-        if len(words) <= shingle:
-            hashes.append(hashed(joined, 42))
-            counts[i] = 1
-            continue
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        starts = np.r_[0, ends[:-shingle]].tolist()
-        hashes += [hashed(joined[s:e], 42) for s, e in zip(starts, (ends[shingle - 1 :] - 1).tolist(), strict=True)]
+        starts, ends = np.r_[0, ends[:-shingle]], ends[min(shingle, len(words)) - 1 :] - 1
         counts[i] = len(starts)
-    out = np.zeros(len(texts), np.uint64)
-    full = np.flatnonzero(counts)
-    if len(full):
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8), axis=1)
-        first = np.r_[0, np.cumsum(counts[full])[:-1]]
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-        packed = np.packbits(2 * ones > counts[full][:, None], axis=1)
-        out[full] = packed.view(">u8").ravel()
-    return out
+        for part in range(0, len(starts), _HASHES):
+            span = slice(part, part + _HASHES)
+            owners.append(i)
+            firsts.append(len(hashes))
+            hashes += [hashed(joined[s:e], 42) for s, e in zip(starts[span].tolist(), ends[span].tolist(), strict=True)]
+            if len(hashes) >= _HASHES:
+                tally()
+    if hashes:
+        tally()
+    return np.packbits(2 * ones > counts[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def fingerprint_documents(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
