@@ -24,7 +24,7 @@ import base64
 import codecs
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -40,8 +40,12 @@ from tillwise.llm.text import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that stand for the bytes 0 to 255: the braille patterns.
 FIRST_CHARACTER = 0x2800
-#: Pieces of text that a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+#: Characters of pieces of text that a task remembers before it starts afresh.
+REMEMBERED = 1 << 21
+#: Bytes of text that are cut into pieces at a time.
+SLICE_BYTES = 1 << 20
+#: Token ids that are turned into bytes at a time.
+DECODED_IDS = 1 << 16
 
 _CHARACTERS = "".join(chr(FIRST_CHARACTER + byte) for byte in range(256))
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -95,17 +99,15 @@ def _pieces(text: str) -> list[str]:
     return [first, *[f" {piece}" for piece in rest]]
 
 
-class Codec:
-    """Encoder and decoder of one vocabulary."""
+class Encoder:
+    """Encoder of one vocabulary."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.whole = {token: struct.pack("i", rank) for rank, token in enumerate(tokens)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise(tokens))
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
-        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.remembered = 0
 
     def _learn(self, pieces: list[str]) -> None:
         parts = [self.split(piece) for piece in pieces]
@@ -115,31 +117,46 @@ class Codec:
         found = self.model.encode([_characters(part) for part in merged], num_threads=1)
         ids = self.whole | {part: struct.pack(f"{len(x)}i", *x) for part, x in zip(merged, found, strict=True)}
         ids = {part: ids[x] for part, x in zip(new, data, strict=True)}
+        self.remembered += sum(map(len, pieces))
         self.known.update((piece, b"".join(map(ids.__getitem__, part))) for piece, part in zip(pieces, parts, strict=True))
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.remembered > REMEMBERED:
+            self.known, self.remembered = {}, 0
         pieces = [_pieces(text) if text else [] for text in texts]
         self._learn(list(set(chain.from_iterable(pieces)).difference(self.known)))
         ids = [b"".join(map(self.known.__getitem__, some)) for some in pieces]
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
+
+class Decoder:
+    """Decoder of one vocabulary; it needs the bytes of the tokens only."""
+
+    def __init__(self, tokens: Sequence[bytes]) -> None:
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.data[places + np.arange(len(places))].tobytes()
+
     def decode(self, encoded: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of token ids stands for."""
         ids = encoded.flatten().to_numpy()
-        lengths = self.lengths[ids]
-        ends = np.r_[0, np.cumsum(lengths)]
-        data = self.data[np.repeat(self.starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+        data = b"".join(self._bytes(ids[i : i + DECODED_IDS]) for i in range(0, len(ids), DECODED_IDS))
+        ends = np.r_[0, np.cumsum(self.lengths[ids])]
         offsets = ends[encoded.offsets.to_numpy() - encoded.offsets[0].as_py()].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(encoded), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=2)
-def _codec(tokens: tuple[bytes, ...]) -> Codec:
-    return Codec(list(tokens))
+def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
+    return Encoder(list(tokens))
 
 
 def encode(docs: DataFrame, ranks: str) -> DataFrame:
@@ -148,8 +165,8 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     tokens = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = _codec(tokens.value).encode(batch.column("text").to_pylist())
+        for batch in slices(batches, "text", SLICE_BYTES):
+            found = _encoder(tokens.value).encode(batch.column("text").to_pylist())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": found})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
@@ -160,10 +177,11 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     tokens = encoded.sparkSession.sparkContext.broadcast(tuple(read_ranks(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(tokens.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
-                yield some.append_column("decoded", _codec(tokens.value).decode(some.column("ids")))
+                yield some.append_column("decoded", decoder.decode(some.column("ids")))
 
     schema = encoded.select("*", F.lit(b"").alias("decoded")).schema
     return encoded.mapInArrow(run, schema)
