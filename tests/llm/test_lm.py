@@ -58,9 +58,18 @@ def test_whole_texts_in_any_company(model):
     assert together[1] == pytest.approx(total, abs=1e-3)
 
 
+def test_every_token_is_trained_on(spark):
+    texts = spark.createDataFrame([(f"w{i % 97} w{i % 89} again".encode() * 5,) for i in range(300)], "text binary").coalesce(1)
+    known = lm_scoring.lexicon(lm_scoring.count_tokens(texts))
+    pieces = lm_scoring._pieces(texts, spark.sparkContext.broadcast(known)).collect()
+    trained = Counter(np.frombuffer(b"".join(r.tokens for r in pieces), known.model_ids(np.array([0])).dtype).tolist())
+    expected = Counter(i for r in texts.collect() for i in known.model_ids(known.ranks(lm_scoring.tokens_of(r.text))).tolist())
+    assert not expected - trained
+    assert (trained - expected).total() < lm_scoring.PIECE
+
+
 def test_scores(spark, data_root, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 5000)
-    monkeypatch.setattr(lm_scoring, "EVERY", 1)
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "The the"), (-1, None)], "doc_id bigint, text string")
     docs = docs.union(odd)

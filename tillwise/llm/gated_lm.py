@@ -21,12 +21,22 @@ RATE = 0.08
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """In place; each row adds up to 1."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_softmax_at(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row of ``x``, at one column."""
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[np.arange(len(x)), column]
+    return chosen - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 class GatedModel:
@@ -70,11 +80,9 @@ class GatedModel:
     def log_probability(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target given the state before it."""
         group = np.where(target == self.words, self.classes, target // CLASS)
-        rows = np.arange(len(target))
-        out = _log_softmax(states @ self.p["class"] + self.p["class_bias"])[rows, group]
+        out = _log_softmax_at(states @ self.p["class"] + self.p["class_bias"], group)
         for c, at in self._by_class(target):
-            inner = _log_softmax(states[at] @ self.p["word"][c] + self.p["word_bias"][c])
-            out[at] += inner[np.arange(len(at)), target[at] - c * CLASS]
+            out[at] += _log_softmax_at(states[at] @ self.p["word"][c] + self.p["word_bias"][c], target[at] - c * CLASS)
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -117,31 +125,35 @@ class GatedModel:
         hidden, target = np.concatenate(states), tokens.ravel()
         n, rows = len(target), np.arange(len(target))
         grad = {name: np.zeros_like(x) for name, x in p.items()}
-        error = np.exp(_log_softmax(hidden @ p["class"] + p["class_bias"]))
+        error = _softmax(hidden @ p["class"] + p["class_bias"])
         error[rows, np.where(target == self.words, self.classes, target // CLASS)] -= 1
         grad["class"], grad["class_bias"] = hidden.T @ error / n, error.sum(axis=0) / n
         back = error @ p["class"].T
         for c, at in self._by_class(target):
-            error = np.exp(_log_softmax(hidden[at] @ p["word"][c] + p["word_bias"][c]))
+            error = _softmax(hidden[at] @ p["word"][c] + p["word_bias"][c])
             error[np.arange(len(at)), target[at] - c * CLASS] -= 1
             grad["word"][c], grad["word_bias"][c] = hidden[at].T @ error / n, error.sum(axis=0) / n
             back[at] += error @ p["word"][c].T
         back = (back / n).reshape(steps, -1, HIDDEN)
-        given = np.zeros((steps - 1, tokens.shape[1], 3 * HIDDEN), np.float32)
+        given = np.zeros((steps - 1, tokens.shape[1], 3 * HIDDEN), back.dtype)
+        held = np.zeros((steps - 1, tokens.shape[1], HIDDEN), back.dtype)
         later = back[-1]
         for t in range(steps - 2, -1, -1):
             (keep, reset, new), old = trail[t], states[t]
             into_new = later * (1 - keep) * (1 - new * new)
             through = into_new @ p["state"].T
-            gates = np.concatenate([later * (old - new) * keep * (1 - keep), through * old * reset * (1 - reset)], axis=1)
-            grad["state"] += (reset * old).T @ into_new
-            grad["gates"] += old.T @ gates
-            given[t] = np.concatenate([gates, into_new], axis=1)
+            gates = given[t, :, : 2 * HIDDEN]
+            held[t] = reset * old
+            gates[:, :HIDDEN] = later * (old - new) * keep * (1 - keep)
+            gates[:, HIDDEN:] = through * held[t] * (1 - reset)
+            given[t, :, 2 * HIDDEN :] = into_new
             later = back[t] + later * keep + through * reset + gates @ p["gates"].T
-        used, place = np.unique(tokens[:-1], return_inverse=True)
-        summed = np.zeros((len(used), 3 * HIDDEN), np.float32)
-        np.add.at(summed, place.ravel(), given.reshape(-1, 3 * HIDDEN))
-        grad["input"] = (used, summed)
+        given = given.reshape(-1, 3 * HIDDEN)
+        grad["state"] = held.reshape(-1, HIDDEN).T @ given[:, 2 * HIDDEN :]
+        grad["gates"] = hidden[: len(given)].T @ given[:, : 2 * HIDDEN]
+        order = np.argsort(tokens[:-1], axis=None, kind="stable")
+        used, first = np.unique(tokens[:-1].ravel()[order], return_index=True)
+        grad["input"] = (used, np.add.reduceat(given[order], first, axis=0))
         return self.step(states[-1], tokens[-1])[0], grad
 
     def train(self, sequences: np.ndarray, batch: int = 128) -> None:

@@ -2,8 +2,7 @@
 
 Counts of all training tokens give the vocabulary, the base score (smoothed
 unigram) and the probabilities of rare words. A gated recurrent model is trained
-on pieces taken all over the training texts, one piece of ``PIECE`` tokens in
-``EVERY``, so that training grows with the corpus; several tasks train side by
+on all training texts, in pieces of ``PIECE`` tokens; several tasks train side by
 side and their parameters are averaged after each round. Every document is then
 scored from its first token to its end.
 
@@ -34,7 +33,7 @@ END = b"\n"
 VOCABULARY = 4096
 #: Most frequent words, whose counts every task gets; the counts of others are joined.
 FREQUENT = 1 << 18
-PIECE, EVERY, ROUNDS = 64, 8, 3
+PIECE, ROUNDS = 64, 3
 #: Pieces that one task trains on in a round.
 TRAINER_ROWS = 1 << 14
 _DISTINCT = 1 << 19
@@ -89,7 +88,7 @@ def lexicon(counts: DataFrame) -> Lexicon:
 
 
 def _pieces(texts: DataFrame, words) -> DataFrame:
-    """Every ``EVERY``-th piece of the texts laid end to end, dealt out to rounds."""
+    """The texts laid end to end and cut into pieces, dealt out to rounds."""
     schema = pa.schema([("round", pa.int32()), ("tokens", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +96,7 @@ def _pieces(texts: DataFrame, words) -> DataFrame:
             known = words.value
             ids = [known.model_ids(known.ranks(tokens_of(text))) for text in batch.column("text").to_pylist()]
             stream = np.concatenate(ids)
-            stream = np.resize(stream, -(-len(stream) // PIECE) * PIECE).reshape(-1, PIECE)[::EVERY]
+            stream = np.resize(stream, -(-len(stream) // PIECE) * PIECE).reshape(-1, PIECE)
             yield record_batch(schema, np.arange(len(stream)) % ROUNDS, [x.tobytes() for x in stream])
 
     return texts.mapInArrow(run, "round int, tokens binary")
