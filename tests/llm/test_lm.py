@@ -68,6 +68,21 @@ def test_every_token_is_trained_on(spark):
     assert (trained - expected).total() < lm_scoring.PIECE
 
 
+def test_vocabulary_grows_with_the_tokens():
+    words = [b"%d" % i for i in range(50_000)]
+    sizes = [lm_scoring.Lexicon(words, [1] * len(words), tokens, len(words)).size for tokens in (10**5, 10**8, 10**10)]
+    assert sizes == [4096, 20_000, 50_000]
+    known = lm_scoring.Lexicon(words, [1] * len(words), 10**10, len(words))
+    assert known.model_ids(np.array([-1, 0, 49_999])).tolist() == [50_000, 0, 49_999]
+
+
+def test_probabilities_add_up_in_wide_classes():
+    model = gated_lm.GatedModel(np.array([*range(5000, 0, -1), 40.0]))
+    state = np.random.default_rng(0).normal(size=(1, gated_lm.HIDDEN)).astype(np.float32)
+    every = np.arange(5001)
+    assert np.exp(model.log_probability(np.repeat(state, 5001, axis=0), every)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_scores(spark, data_root, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 5000)
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")

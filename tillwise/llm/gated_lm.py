@@ -1,10 +1,12 @@
 """A gated recurrent language model with a class-factored output, in numpy.
 
 Tokens are ranks in a vocabulary ordered by frequency. Output words are grouped
-into classes of ``CLASS`` neighbours in that order; a word's probability is that
-of its class times that of the word within it, both given the hidden state. The
-last class stands for every word outside the vocabulary. Output biases start at
-the words' own frequencies, so training only has to learn what context adds.
+into classes of neighbours in that order, about as many as a class has words, so
+that the work per token grows with the root of the vocabulary. A word's
+probability is that of its class times that of the word within it, both given the
+hidden state. The last class stands for every word outside the vocabulary. Output
+biases start at the words' own frequencies, so training only has to learn what
+context adds.
 
 Training runs backpropagation through ``WINDOW`` steps at a time and carries the
 hidden state, but no gradient, from window to window.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 24
+#: Words of a class, at least.
 CLASS = 64
 WINDOW = 32
 RATE = 0.08
@@ -45,11 +48,12 @@ class GatedModel:
 
     def __init__(self, counts: np.ndarray, seed: int = 1) -> None:
         self.words = len(counts) - 1
-        self.classes = -(-self.words // CLASS)
+        self.width = max(CLASS, int(np.ceil(np.sqrt(self.words))))
+        self.classes = -(-self.words // self.width)
         rng = np.random.default_rng(seed)
-        padded = np.full(self.classes * CLASS, 1e-9)
+        padded = np.full(self.classes * self.width, 1e-9)
         padded[: self.words] = counts[:-1]
-        in_class = padded.reshape(-1, CLASS).sum(axis=1)
+        in_class = padded.reshape(-1, self.width).sum(axis=1)
         small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         self.p = {
             "input": small(self.words + 1, 3 * HIDDEN),
@@ -57,8 +61,8 @@ class GatedModel:
             "state": small(HIDDEN, HIDDEN),
             "class": small(HIDDEN, self.classes + 1) * 0.1,
             "class_bias": np.log(np.r_[in_class, counts[-1]] + 1).astype(np.float32),
-            "word": small(self.classes, HIDDEN, CLASS) * 0.1,
-            "word_bias": np.log(padded).reshape(-1, CLASS).astype(np.float32),
+            "word": small(self.classes, HIDDEN, self.width) * 0.1,
+            "word_bias": np.log(padded).reshape(-1, self.width).astype(np.float32),
         }
 
     def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,7 +75,7 @@ class GatedModel:
 
     def _by_class(self, target: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Places of the targets of each class, without the last class."""
-        group = np.minimum(target // CLASS, self.classes)
+        group = np.minimum(target // self.width, self.classes)
         group[target == self.words] = self.classes
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(self.classes + 1))
@@ -79,10 +83,10 @@ class GatedModel:
 
     def log_probability(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target given the state before it."""
-        group = np.where(target == self.words, self.classes, target // CLASS)
+        group = np.where(target == self.words, self.classes, target // self.width)
         out = _log_softmax_at(states @ self.p["class"] + self.p["class_bias"], group)
         for c, at in self._by_class(target):
-            out[at] += _log_softmax_at(states[at] @ self.p["word"][c] + self.p["word_bias"][c], target[at] - c * CLASS)
+            out[at] += _log_softmax_at(states[at] @ self.p["word"][c] + self.p["word_bias"][c], target[at] - c * self.width)
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -126,12 +130,12 @@ class GatedModel:
         n, rows = len(target), np.arange(len(target))
         grad = {name: np.zeros_like(x) for name, x in p.items()}
         error = _softmax(hidden @ p["class"] + p["class_bias"])
-        error[rows, np.where(target == self.words, self.classes, target // CLASS)] -= 1
+        error[rows, np.where(target == self.words, self.classes, target // self.width)] -= 1
         grad["class"], grad["class_bias"] = hidden.T @ error / n, error.sum(axis=0) / n
         back = error @ p["class"].T
         for c, at in self._by_class(target):
             error = _softmax(hidden[at] @ p["word"][c] + p["word_bias"][c])
-            error[np.arange(len(at)), target[at] - c * CLASS] -= 1
+            error[np.arange(len(at)), target[at] - c * self.width] -= 1
             grad["word"][c], grad["word_bias"][c] = hidden[at].T @ error / n, error.sum(axis=0) / n
             back[at] += error @ p["word"][c].T
         back = (back / n).reshape(steps, -1, HIDDEN)

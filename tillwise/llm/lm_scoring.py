@@ -29,13 +29,15 @@ from tillwise.llm.gated_lm import GatedModel
 from tillwise.llm.text import record_batch, slices, text_bytes
 
 END = b"\n"
-#: Words that the recurrent model tells apart.
-VOCABULARY = 4096
+#: The recurrent model tells apart this many words at least, and more as the
+#: training tokens grow: ``GROWTH`` times their square root.
+VOCABULARY, GROWTH = 4096, 2
 #: Most frequent words, whose counts every task gets; the counts of others are joined.
 FREQUENT = 1 << 18
 PIECE, ROUNDS = 64, 3
-#: Pieces that one task trains on in a round.
-TRAINER_ROWS = 1 << 14
+#: Pieces that one task trains on in a round, for each word of the vocabulary, so
+#: that the models sent around stay small beside the text.
+TRAINER_ROWS = 4
 _DISTINCT = 1 << 19
 
 
@@ -65,7 +67,8 @@ class Lexicon:
 
     def __init__(self, words: list[bytes], counts: list[int], tokens: int, distinct: int) -> None:
         self.rank = {word: i for i, word in enumerate(words)}
-        self.size = min(VOCABULARY, len(words))
+        self.size = min(max(VOCABULARY, int(GROWTH * tokens**0.5)), len(words))
+        self.id_type = np.min_scalar_type(self.size)
         self.logs = np.log10(np.array(counts, np.float64) + 1)
         self.tokens, self.distinct = tokens, distinct
         self.vocabulary_counts = np.array([*counts[: self.size], 0], np.float64)
@@ -77,7 +80,7 @@ class Lexicon:
         return np.fromiter((self.rank.get(token, -1) for token in tokens), np.int32, len(tokens))
 
     def model_ids(self, ranks: np.ndarray) -> np.ndarray:
-        return np.where((ranks < 0) | (ranks >= self.size), self.size, ranks).astype(np.int16)
+        return np.where((ranks < 0) | (ranks >= self.size), self.size, ranks).astype(self.id_type)
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
@@ -117,11 +120,11 @@ def train(texts: DataFrame, words, seed: int = 1) -> GatedModel:
             if rows:
                 own = GatedModel(words.value.vocabulary_counts).unpack(start.value)
                 order = np.random.default_rng(seed).permutation(len(rows))
-                own.train(np.frombuffer(b"".join(sorted(rows)), np.int16).reshape(-1, PIECE)[order])
+                own.train(np.frombuffer(b"".join(sorted(rows)), words.value.id_type).reshape(-1, PIECE)[order])
                 yield pa.record_batch({"part": [0], "n": [len(rows)], "model": [own.pack()]})
 
         schema = "part bigint, n bigint, model binary"
-        trainers = max(1, -(-some.count() // TRAINER_ROWS))
+        trainers = max(1, -(-some.count() // (TRAINER_ROWS * max(VOCABULARY, words.value.size))))
         fitted = some.repartition(trainers).mapInArrow(fit, schema)
         averaged = fitted.repartition(min(trainers, 8)).mapInArrow(_average, schema)
         models = list(_average(averaged.toArrow().to_batches()))
