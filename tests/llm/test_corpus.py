@@ -103,6 +103,16 @@ def test_near_duplicates(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_rows_with_one_id_follow_their_own_groups(spark):
+    words = [" ".join(f"{name}{i}" for i in range(400)) for name in ("red", "blue", "green")]
+    longer = (words[2] + " end" * n for n in range(1, 100))
+    close = next(t for t in longer if 0 < (fingerprint(words[2]) ^ fingerprint(t)).bit_count() <= simhash.DISTANCE)
+    rows = [(1, words[0]), (2, words[0]), (2, words[1]), (3, words[2]), (3, close), (3, words[1]), (None, words[0])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sorted((r.doc_id or 0, r.text.split()[0]) for r in kept)
+    assert found == [(0, "red0"), (1, "red0"), (2, "blue0"), (3, "green0")]
+
+
 def test_vantage_trees_find_all_links(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 1200, dtype=np.uint64)

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.materialize import materialize
@@ -203,9 +203,8 @@ def fingerprint_links(values: DataFrame, distance: int = DISTANCE, shard_rows: i
     return dealt.groupBy("shard").applyInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the
-    smallest id of its group (null if no document of the group has an id)."""
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``near_duplicates`` with ``root``, one fingerprint of each group."""
     found = materialize(fingerprint_documents(docs, shingle))
     smallest = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = components(fingerprint_links(smallest.select("fingerprint"), distance))
@@ -213,21 +212,34 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
         "root", F.coalesce("root", "fingerprint")
     )
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(groups, "root").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = members.join(groups, "root").select("fingerprint", "component_id", "root")
+    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the
+    smallest id of its group (null if no document of the group has an id)."""
+    return _grouped(docs, shingle, distance).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """Keep the document with the smallest id of each group, once if its row is repeated.
+    """Keep one document of each group, that with the smallest id.
 
-    Documents without an id stay, as nothing can refer to them."""
-    groups = near_duplicates(docs, shingle, distance)
+    Rows that share an id are told apart by their fingerprints, so that each follows
+    its own group. Documents without an id stay, as nothing can refer to them."""
+    groups = _grouped(docs, shingle, distance)
     extra = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1")
+    repeated = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
     if repeated.isEmpty():
-        return kept
+        return docs.join(extra, "doc_id", "left_anti")
+    repeated = materialize(repeated)
+    single = docs.join(repeated, "doc_id", "left_anti").join(extra, "doc_id", "left_anti")
     place = unused(docs, "place")
-    key = F.xxhash64("text")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy("doc_id", key).orderBy(key)))
-    return numbered.filter((F.col(place) == 1) | F.col("doc_id").isNull()).drop(place)
+    several = materialize(docs.join(repeated, "doc_id", "left_semi").withColumn(place, F.monotonically_increasing_id()))
+    prints = fingerprint_documents(several.select(F.col(place).alias("doc_id"), "text"), shingle)
+    rows = several.select("doc_id", F.col(place).alias("place"), F.xxhash64("text").alias("hash"))
+    rows = rows.join(prints.withColumnRenamed("doc_id", "place"), "place")
+    first = groups.filter("doc_id = component_id").select("doc_id", "fingerprint", "root").distinct()
+    chosen = rows.join(first, ["doc_id", "fingerprint"]).groupBy("root").agg(F.min(F.struct("fingerprint", "hash", "place")).alias("row"))
+    kept = several.join(chosen.select(F.col("row.place").alias(place)), place, "left_semi")
+    return single.unionByName(kept.drop(place))
