@@ -10,7 +10,8 @@ from tillwise.operators import pricing as P
 from tillwise.plans import jobs as J
 from tillwise.plans import queries as Q
 from tillwise.plans.folders import stable_folder
-from tillwise.sources.sheets import ingest_sheets, standardize_columns
+from tillwise.sources.sheets import ingest_sheets
+from tillwise.sources.tables import read_table, standardize_columns
 
 
 def test_rfm_keeps_ids_with_line_breaks(spark, scratch):
@@ -56,6 +57,13 @@ def test_headers_do_not_matter(spark, scratch):
     assert standardize_columns(named).columns == ["user_id", "item_id", "user_id"]
 
 
+def test_lines_are_read_by_their_headers(spark, scratch):
+    with open(f"{scratch}/pos_lines.csv", "w") as out:
+        out.write("PLU,Loyalty_ID,Units Sold,Shelf,Item Price\nA,u,4,top,2.5\n")
+    (row,) = read_table(spark, scratch, "pos_lines", fmt="csv").collect()
+    assert (row.item_id, row.user_id, row.units_sold, row.item_price, row.ticket_number) == ("A", "u", 4, 2.5, None)
+
+
 def test_jobs_restart_for_the_same_input_only(spark, scratch):
     source = os.path.join(scratch, "in")
     spark.range(3).write.parquet(source)

@@ -115,16 +115,38 @@ SCHEMAS = {
 }
 
 
+# Id columns that the exports call by other names.
+ID_ALIASES = {"loyalty_id": "user_id", "plu": "item_id"}
+
+
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Map display headers and the id aliases to line column names; lower-case
+    the rest and turn spaces into underscores."""
+    names = []
+    for c in df.columns:
+        key = c.strip().lower()
+        names.append(ID_ALIASES.get(key, key.replace(" ", "_")))
+    return df.toDF(*names)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table with its declared schema, from Parquet or from CSV
-    with a header (``<name>.csv``)."""
+    with a header (``<name>.csv``).
+
+    Columns of till lines in CSV are found by their headers, in any order."""
     if fmt == "csv":
-        reader = spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
-        return reader.csv(f"{root.rstrip('/')}/{name}.csv")
+        path, schema = f"{root.rstrip('/')}/{name}.csv", SCHEMAS[name]
+        reader = spark.read.option("header", True).option("multiLine", True)
+        if name != "pos_lines":
+            return reader.schema(schema).csv(path)
+        names = standardize_columns(reader.csv(path)).columns
+        given = [schema[n] if n in schema.names else T.StructField(n, T.StringType()) for n in names]
+        missing = [field for field in schema if field.name not in names]
+        return reader.schema(T.StructType(given + missing)).csv(path).select(*schema.names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
