@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.materialize import shared_folder
-from tillwise.llm import byte_bpe, content_lines, lm_scoring, mixing, repeats, sharding, simhash, topk
+from tillwise.llm import byte_bpe, content_lines, jaccard, lm_scoring, mixing, repeats, sharding, simhash, topk
 
 SHARDS = 40
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -32,6 +32,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", digits)
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Shard, and place within it, of every document, with shards of near equal bytes."""
     maps = f"{shared_folder(spark)}/shard-maps-{uuid.uuid4().hex}"
