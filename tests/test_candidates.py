@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillwise.operators import candidates as G
+from tillwise.operators import factor_search
 from tillwise.operators import serving as S
 from tillwise.operators.model import Model
 
@@ -25,9 +26,10 @@ def _model(spark, users, items, owned, pop):
 
 
 def test_als_candidates_match_brute_force(spark, monkeypatch):
-    # small blocks force several request and item blocks
-    monkeypatch.setattr(G, "REQUEST_BLOCK", 3)
-    monkeypatch.setattr(G, "ITEM_BLOCK", 7)
+    # small blocks force several user blocks and tiers of items
+    monkeypatch.setattr(factor_search, "USER_BLOCK", 3)
+    monkeypatch.setattr(factor_search, "ITEM_BLOCK", 7)
+    monkeypatch.setattr(factor_search, "STEP", 3)
     rnd = random.Random(1)
     vec = lambda: [rnd.randint(-16, 16) / 16 for _ in range(4)]
     users = [(f"u{i}", vec()) for i in range(8)]
@@ -53,6 +55,31 @@ def test_als_candidates_match_brute_force(spark, monkeypatch):
     assert not [r for r in got if r.request_id == 200]
 
 
+def test_length_bound_ends_a_search_early(spark, monkeypatch):
+    for name, size in (("USER_BLOCK", 4), ("ITEM_BLOCK", 16), ("STEP", 8)):
+        monkeypatch.setattr(factor_search, name, size)
+    rnd = np.random.default_rng(3)
+    vectors = rnd.normal(size=(300, 4)).astype(np.float32)
+    vectors *= (0.97 ** np.arange(300))[rnd.permutation(300), None]
+    vectors[:20] *= 30
+    people = rnd.normal(size=(10, 4)).astype(np.float32)
+    items = spark.createDataFrame([(f"i{j:03d}", v.tolist()) for j, v in enumerate(vectors)], "item_id string, features array<float>")
+    users = spark.createDataFrame([(f"u{i}", v.tolist(), 3 + i) for i, v in enumerate(people)], "user_id string, features array<float>, wanted bigint")
+    rows = factor_search.best_items(users, items)
+    got = {}
+    for r in rows.filter("item_id is not null").collect():
+        got.setdefault(r.user_id, {})[r.item_id] = r.dot
+    for i, person in enumerate(people):
+        dots = vectors.astype(float) @ person.astype(float)
+        best = np.argsort(-dots)[: 3 + i]
+        assert {f"i{j:03d}" for j in best} <= set(got[f"u{i}"])
+        assert all(abs(got[f"u{i}"][f"i{j:03d}"] - dots[j]) < 1e-6 for j in best)
+    effort = factor_search.search_effort(rows, items).first()
+    assert (effort.users, effort["items"]) == (10, 300) and effort.scored_share < 0.6
+    assert factor_search.best_items(users.limit(0), items).count() == 0
+    assert factor_search.best_items(users, items.limit(0)).count() == 0
+
+
 def test_popular_candidates_skip_owned(spark):
     pop = [(f"p{j}", 1.0, 1.0 - j / 10, j + 1) for j in range(10)]
     owned = [("u", "p0", None), ("u", "p2", None)]

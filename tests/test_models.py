@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import line, lines_df
@@ -86,14 +87,19 @@ def test_popularity_scores(spark):
     assert pop["B"].recency_score == 1.0 and pop["A"].recency_score == 0.0
 
 
-def test_cosine_of_customers_with_many_tiles(spark):
+@pytest.mark.parametrize("large", [0, 2, 64])
+def test_cosine_of_customers_with_many_tiles(spark, large):
     rnd = random.Random(8)
     # two customers with long histories and many short ones
     rows = [line(user="big1", item=f"I{j}", ticket=j) for j in range(25)]
     rows += [line(user="big2", item=f"I{j}", ticket=100 + j) for j in range(0, 30, 2)]
     rows += [line(user=f"u{rnd.randint(0, 15)}", item=f"I{rnd.randint(0, 34)}", ticket=200 + i) for i in range(150)]
+    # items that nobody else buys
+    rows += [line(user=u, item=f"own-{u}-{j}", ticket=500 + j) for u in ("big1", "big2") for j in range(9)]
+    rows += [line(user=u, item=f"both-{j}", ticket=600 + n + j) for n, u in enumerate(("big1", "big2", "big2")) for j in range(7)]
     df = lines_df(spark, rows)
-    got = {(r.item_id, r.similar_item_id): (r.similarity, r["rank"]) for r in M.cosine_similarity(df, top=5, tile=5).collect()}
+    found = M.cosine_similarity(df, top=5, tile=5, large_histories=large).collect()
+    got = {(r.item_id, r.similar_item_id): (r.similarity, r["rank"]) for r in found}
     users = sorted({r[4] for r in rows})
     items = sorted({r[5] for r in rows})
     mat = np.zeros((len(items), len(users)))

@@ -2,16 +2,14 @@
 exact quantiles and average ranks.
 
 A window without ``partitionBy`` runs in a single task. ``ordered_index``
-avoids that: it samples the sort key once, cuts it into buckets on fixed
-boundaries, numbers rows inside each bucket with a partitioned window, and adds
-the row counts of all earlier buckets (a table with one row per bucket, so its
-size is bounded by the bucket count). The result is exact wherever the
-boundaries fall.
+avoids that: Spark deals the rows out in ranges of the sort key and sorts each
+range, so a row's number is its place in its range plus the row counts of all
+ranges before (a table with one row per range). The result is exact wherever the
+ranges end.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.exprs import col
 from tillwise.functions.materialize import materialize
 
-BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 4096
-_SAMPLES_PER_BUCKET = 20
+#: Bins that a range is cut into to find a value by its rank.
+SELECTION_BINS = 1 << 13
+
 
 
 def asc(c: str | Column, nulls_last: bool = True) -> list[Column]:
@@ -66,28 +64,6 @@ def top_k(
     return out.filter(F.col(name) <= limit)
 
 
-def _boundaries(keyed: DataFrame, n: int, bucket_rows: int) -> Column:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / bucket_rows)))
-    if buckets == 1:
-        return F.lit(0)
-    fraction = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
-    sample = [r[0] for r in keyed.select("_k").sample(False, fraction, seed=17).orderBy("_k").collect()]
-    if not sample:
-        return F.lit(0)
-    picks = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not picks or b != picks[-1]:
-            picks.append(b)
-    fields = keyed.schema["_k"].dataType.fields
-    lits = [
-        F.struct(*[F.lit(getattr(b, f.name)).cast(f.dataType).alias(f.name) for f in fields])
-        for b in picks
-    ]
-    bounds = F.array(*lits)
-    return F.size(F.filter(bounds, lambda b: b < F.col("_k")))
-
-
 def ordered_index(
     df: DataFrame,
     keys: Sequence[Column],
@@ -95,35 +71,32 @@ def ordered_index(
     start: int = 1,
     running: str | None = None,
     running_name: str = "running_sum",
-    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Number all rows of ``df`` by the ascending key ``keys`` (ties broken
     arbitrarily but consistently), starting at ``start``; optionally add the
     running sum of column ``running`` up to and including each row."""
-    keyed = materialize(df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])))
-    n = keyed.count()
-    bucket = _boundaries(keyed, n, bucket_rows) if n else F.lit(0)
-    keyed = keyed.withColumn("_b", bucket)
-    w = Window.partitionBy("_b").orderBy("_k")
-    keyed = keyed.withColumn("_r", F.row_number().over(w))
+    keyed = df.withColumn("_k", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    # The id that Spark gives the sorted rows holds the range in its upper bits and the place below.
+    dealt = keyed.repartitionByRange("_k").sortWithinPartitions("_k")
+    dealt = materialize(dealt.withColumn("_id", F.monotonically_increasing_id()).drop("_k"))
+    dealt = dealt.withColumns({"_b": F.shiftright("_id", 33), "_r": F.col("_id").bitwiseAND((1 << 33) - 1)})
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running is not None:
-        keyed = keyed.withColumn(
-            "_s", F.sum(running).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
+        inside = Window.partitionBy("_b").orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        dealt = dealt.withColumn("_s", F.sum(running).over(inside))
         aggs.append(F.sum(running).alias("_bs"))
-    per_bucket = keyed.groupBy("_b").agg(*aggs)
+    per_range = dealt.groupBy("_b").agg(*aggs)
     prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    offsets = per_range.select(
         "_b",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"),
         *([F.sum("_bs").over(prior).alias("_soff")] if running is not None else []),
     )
-    out = keyed.join(F.broadcast(offsets), "_b")
-    out = out.withColumn(name, (F.col("_r") + F.col("_off") + F.lit(start - 1)).cast("bigint"))
+    out = dealt.join(F.broadcast(offsets), "_b")
+    out = out.withColumn(name, (F.col("_r") + F.col("_off") + F.lit(start)).cast("bigint"))
     if running is not None:
         out = out.withColumn(running_name, F.col("_s") + F.coalesce(F.col("_soff"), F.lit(0)))
-    return out.drop("_k", "_b", "_r", "_off", "_s", "_soff")
+    return out.drop("_id", "_b", "_r", "_off", "_s", "_soff")
 
 
 def exact_quantiles(
@@ -132,42 +105,57 @@ def exact_quantiles(
     qs: Sequence[float],
     group: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    bins: int = SELECTION_BINS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as ``percentile``) of the non-null
-    values of ``value``, per group, one column per quantile. Distributed: the
-    order statistics are picked by global rank, so no single buffer holds all values."""
+    values of ``value``, per group, one column per quantile; groups without values are
+    missing.
+
+    Nothing is sorted and no buffer holds all values: the range that holds a wanted
+    value is cut into ``bins``, values are counted by bin, and the bin with the wanted
+    rank is the next, smaller range, until its lowest and highest value are the same."""
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    vals = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    keys = [F.col(g) for g in group] + [F.col("_v")]
-    ranked = ordered_index(vals, keys, name="_rk", start=0)
-    sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rk").alias("_r0"))
-    wanted = []
-    for i, q in enumerate(qs):
-        pos = (F.col("_cnt") - 1) * F.lit(float(q))
-        wanted.append(
-            sizes.select(
-                *group,
-                F.lit(i).alias("_qi"),
-                (F.col("_r0") + F.floor(pos)).alias("_lo"),
-                (F.col("_r0") + F.ceil(pos)).alias("_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    need = wanted[0]
-    for w in wanted[1:]:
-        need = need.unionByName(w)
-
-    lo = ranked.join(F.broadcast(need.select(*group, "_qi", F.col("_lo").alias("_rk"))), [*group, "_rk"])
-    hi = ranked.join(F.broadcast(need.select(*group, "_qi", F.col("_hi").alias("_rk"))), [*group, "_rk"])
-    pts = need.join(lo.select(*group, "_qi", F.col("_v").alias("_vlo")), [*group, "_qi"]).join(
-        hi.select(*group, "_qi", F.col("_v").alias("_vhi")), [*group, "_qi"]
+    keys = [f"_g{i}" for i in range(len(group))]
+    values = df.select(*[F.col(g).alias(k) for g, k in zip(group, keys, strict=True)], F.col(value).cast("double").alias("_v"))
+    values = materialize(values.filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    whole = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    place = lambda q: (F.col("_n") - 1) * F.lit(float(q))
+    wanted = F.array(*[
+        F.struct(F.lit(i).alias("_q"), F.lit(up).alias("_up"), (F.ceil(place(q)) if up else F.floor(place(q))).alias("_rank"),
+                 (place(q) - F.floor(place(q))).alias("_share"))
+        for i, q in enumerate(qs) for up in (False, True)
+    ])
+    ranges = materialize(whole.filter("_n > 0").select(*keys, "_lo", "_hi", F.inline(wanted)))
+    while not ranges.filter("_lo < _hi").isEmpty():
+        ranges = materialize(_narrowed(values, ranges, keys, bins))
+    low, high = F.max(F.when(~F.col("_up"), F.col("_lo"))), F.max(F.when(F.col("_up"), F.col("_lo")))
+    found = ranges.groupBy(*keys, "_q").agg((low + F.max("_share") * (high - low)).alias("_value"))
+    per_group = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(n) for i, n in enumerate(names)])
+    return per_group.withColumnsRenamed(dict(zip(keys, group, strict=True)))
+
+
+def _narrowed(values: DataFrame, ranges: DataFrame, keys: list[str], bins: int) -> DataFrame:
+    """The ranges with each open one cut down to the bin that holds its rank."""
+    searched = ranges.filter("_lo < _hi").select(*[F.col(k).alias(f"{k}r") for k in keys], "_lo", "_hi").distinct()
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}r"))
+    # Halves keep the width finite; the last bin takes what rounding leaves over.
+    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+    within = values.join(F.broadcast(searched), same & F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    edges = [f"{k}r" for k in keys] + ["_lo", "_hi"]
+    last = F.when(F.col("_v") == F.col("_hi"), F.lit(bins - 1)).otherwise(F.least(F.floor(share * (bins - 1)), F.lit(bins - 2)))
+    counts = within.groupBy(*edges, last.alias("_bin")).agg(
+        F.count(F.lit(1)).alias("_in"), F.min("_v").alias("_from"), F.max("_v").alias("_to")
     )
-    pts = pts.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    aggs = [F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]
-    if group:
-        return pts.groupBy(*group).agg(*aggs)
-    res = pts.agg(*aggs)
-    return res
+    before = Window.partitionBy(*edges).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("_end", F.sum("_in").over(before)).withColumnsRenamed({"_lo": "_low", "_hi": "_high"})
+    held = (F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_in"))
+    match = same & (F.col("_lo") == F.col("_low")) & (F.col("_hi") == F.col("_high")) & held
+    rank = (F.col("_rank") - F.col("_end") + F.col("_in")).alias("_rank")
+    found = ranges.filter("_lo < _hi").join(F.broadcast(counts), match)
+    found = found.select(*keys, F.col("_from").alias("_lo"), F.col("_to").alias("_hi"), "_q", "_up", rank, "_share")
+    return ranges.filter("_lo = _hi").select(*found.columns).union(found)
 
 
 def mid_ranks(values: DataFrame, value: str, weight: str = "cnt", name: str = "mid_rank") -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.exprs import nan_to_null, null_count, round_half_up
-from tillwise.functions.ranks import asc, desc, ordered_index, top_k
+from tillwise.functions.materialize import materialize
+from tillwise.functions.ranks import asc, desc, exact_quantiles, ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators.cleaning import ANALYTICS_LINES_SQL as _AL
+from tillwise.operators.models import shared_products
 from tillwise.sources.tables import LINE_COLUMNS
 
 COHORTS = ["loyal", "new"]
@@ -69,12 +71,10 @@ def describe_columns(lines: DataFrame, columns: list[str] = DESCRIBED) -> DataFr
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", 0.25).alias("p25"),
-        F.percentile("v", 0.5).alias("p50"),
-        F.percentile("v", 0.75).alias("p75"),
         F.max("v").alias("max"),
     )
-    return stats.select(
+    quartiles = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["user_type", "column"], ["p25", "p50", "p75"])
+    return stats.join(quartiles, ["user_type", "column"], "left").select(
         "user_type",
         "column",
         F.col("count").cast("bigint"),
@@ -286,28 +286,68 @@ def price_bands(lines: DataFrame) -> DataFrame:
     )
 
 
-def copurchase_pairs(lines: DataFrame, top: int = 20, min_basket: int = 2, max_basket: int = 50) -> DataFrame:
-    """Loyal receipts per unordered pair of distinct items. Only receipts of
-    ``min_basket`` to ``max_basket`` lines take part, so the pairs emitted per
-    receipt are bounded by max_basket^2."""
+def _shared_tickets(items: DataFrame) -> DataFrame:
+    """Receipts per unordered pair of items, from one row per (receipt, item)."""
+    a = items.select("ticket_number", F.col("item_id").alias("item_a"))
+    b = items.select("ticket_number", F.col("item_id").alias("item_b"))
+    pairs = a.join(b, "ticket_number").filter(F.col("item_a") < F.col("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def copurchase_pairs(
+    lines: DataFrame, top: int = 20, min_basket: int = 2, max_basket: int = 50, first_items: int = 100
+) -> DataFrame:
+    """Loyal receipts per unordered pair of distinct items, most first. Only receipts of
+    ``min_basket`` to ``max_basket`` lines take part.
+
+    A pair shares no more receipts than its rarer item has. The ``first_items`` most
+    frequent items are paired first; items with fewer receipts than the last of their
+    ``top`` pairs can't be in a better one and form no pairs."""
     base = lines.filter(
         (F.col("user_type") == "loyal") & F.col("item_id").isNotNull() & F.col("ticket_number").isNotNull()
     )
     sizes = base.groupBy("ticket_number").agg(F.count(F.lit(1)).alias("_size"))
     ok = sizes.filter((F.col("_size") >= min_basket) & (F.col("_size") <= max_basket)).select("ticket_number")
-    items = base.join(ok, "ticket_number", "left_semi").select("ticket_number", "item_id").distinct()
-    a = items.select("ticket_number", F.col("item_id").alias("item_a"))
-    b = items.select("ticket_number", F.col("item_id").alias("item_b"))
-    pairs = (
-        a.join(b, "ticket_number")
-        .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("tickets"))
-    )
-    ranked = top_k(pairs, [], [F.col("tickets").desc(), F.col("item_a"), F.col("item_b")], top)
+    items = materialize(base.join(ok, "ticket_number", "left_semi").select("ticket_number", "item_id").distinct())
+    support = materialize(items.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")))
+    first = top_k(support, [], [F.col("_n").desc(), F.col("item_id")], first_items).select("item_id")
+    order = [F.col("tickets").desc(), F.col("item_a"), F.col("item_b")]
+    known = top_k(_shared_tickets(items.join(F.broadcast(first), "item_id", "left_semi")), [], order, top)
+    bound = known.agg(F.count_if(F.col("rank") == top), F.min("tickets")).first()
+    least = bound[1] if bound[0] else 1
+    frequent = items.join(support.filter(F.col("_n") >= least).select("item_id"), "item_id", "left_semi")
+    ranked = top_k(_shared_tickets(frequent), [], order, top)
     return ranked.select(F.col("rank").cast("int"), "item_a", "item_b", F.col("tickets").cast("bigint"))
 
 
+def basket_lift(lines: DataFrame) -> DataFrame:
+    """How much more often two items share a loyal receipt than their base rates
+    suggest, and how often each comes with the other. Receipts of every size count, and an
+    item once per receipt. Large receipts are dealt into tiles, as for co-purchase models."""
+    base = lines.filter(
+        (F.col("user_type") == "loyal") & F.col("item_id").isNotNull() & F.col("ticket_number").isNotNull()
+    )
+    items = materialize(base.select("ticket_number", "item_id", F.lit(1).cast("bigint").alias("one")).distinct())
+    baskets = items.agg(F.count_distinct("ticket_number").alias("_baskets"))
+    support = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = shared_products(items, "ticket_number", "one").select(
+        F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("product").cast("bigint").alias("tickets")
+    )
+    for side in "ab":
+        pairs = pairs.join(support.select(F.col("item_id").alias(f"item_{side}"), F.col("_n").alias(f"_{side}")), f"item_{side}")
+    n, a, b, both = F.col("_baskets"), F.col("_a"), F.col("_b"), F.col("tickets")
+    return attach_scalars(pairs, baskets).select(
+        "item_a",
+        "item_b",
+        "tickets",
+        (a / n).alias("base_rate_a"),
+        (b / n).alias("base_rate_b"),
+        (both / a).alias("confidence_ab"),
+        (both / b).alias("confidence_ba"),
+        (both.cast("double") * n / (a.cast("double") * b)).alias("lift"),
+    )
+
+
 def time_features(lines: DataFrame) -> DataFrame:
     """Add calendar date, hour, English weekday name and 'yyyy-MM' month."""
     t = F.col("ticket_datetime")

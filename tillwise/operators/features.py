@@ -364,12 +364,33 @@ def item_catalog(cleaned: DataFrame) -> DataFrame:
         F.min("item_price").alias("min_price"),
         F.max("item_price").alias("max_price"),
     )
+    return with_line_popularity(cat)
+
+
+def with_line_popularity(cat: DataFrame) -> DataFrame:
+    """Add each item's share of the most lines that any item has."""
     top = cat.agg(F.max("purchase_count").alias("_max"))
     return attach_scalars(cat, top).withColumn(
         "popularity_score", F.col("purchase_count") / F.col("_max")
     ).drop("_max")
 
 
+def catalog_summary(catalog: DataFrame) -> DataFrame:
+    """Number of items, their price range, and the mean of their mean prices."""
+    return catalog.agg(
+        F.count(F.lit(1)).alias("total_items"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.avg("avg_price").alias("avg_price"),
+    )
+
+
+def presence_interactions(lines: DataFrame) -> DataFrame:
+    """Who has bought what, however often: one row with value 1 per customer and item."""
+    known = lines.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return known.select("user_id", "item_id").distinct().withColumn("value", F.lit(1))
+
+
 def _line_key() -> list[F.Column]:
     keys = asc(ts_key("ticket_datetime"))
     for c in LINE_COLUMNS:

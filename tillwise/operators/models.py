@@ -18,6 +18,8 @@ from tillwise.operators.features import IMPLICIT_FEEDBACK_SQL, training_lines
 
 #: Items of one customer or receipt that meet in one join key.
 TILE = 1000
+#: Customers whose histories are too long to pair all their items.
+LARGE_HISTORIES = 64
 
 
 def _min_max(c: str) -> F.Column:
@@ -35,6 +37,11 @@ def popularity_model(cleaned: DataFrame, p: Params = DEFAULT) -> DataFrame:
         F.avg("item_price").alias("avg_price"),
         F.max("ticket_datetime").alias("last_purchase"),
     )
+    return score_popularity(per_item, p)
+
+
+def score_popularity(per_item: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """The popularity model from its counts, mean price and last purchase per item."""
     cols = ["purchase_count", "unique_buyers", "total_quantity"]
     bounds = per_item.agg(
         *[F.min(c).alias(f"_min_{c}") for c in cols],
@@ -72,9 +79,12 @@ def popularity_model(cleaned: DataFrame, p: Params = DEFAULT) -> DataFrame:
     )
 
 
-def shared_products(rows: DataFrame, group: str, value: str, tile: int = TILE) -> DataFrame:
+def shared_products(
+    rows: DataFrame, group: str, value: str, tile: int = TILE, more: DataFrame | None = None
+) -> DataFrame:
     """Per pair of items ``a < b`` the sum, over all groups that hold both, of
-    the product of their values. ``rows`` has one row per (group, item).
+    the product of their values. ``rows`` has one row per (group, item); ``more``
+    are pairs ``a, b, product`` to be added up with them.
 
     A group's items are dealt into tiles of about ``tile`` items, and tiles meet
     two by two, each pair once, so that no task joins a whole large group. Pair
@@ -91,10 +101,10 @@ def shared_products(rows: DataFrame, group: str, value: str, tile: int = TILE) -
         F.col("item_id").alias("y"), F.col(value).alias("vy"),
     )
     once = (F.col("_i") < F.col("_j")) | (F.col("x") < F.col("y"))
-    pairs = left.join(right, [group, "_i", "_j"]).filter(once)
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
-        F.sum(F.col("vx") * F.col("vy")).alias("product")
+    pairs = left.join(right, [group, "_i", "_j"]).filter(once).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), (F.col("vx") * F.col("vy")).alias("product")
     )
+    return (pairs if more is None else pairs.union(more)).groupBy("a", "b").agg(F.sum("product").alias("product"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -153,23 +163,76 @@ def item_confidence(popularity: DataFrame, sims: DataFrame) -> DataFrame:
     )
 
 
-def cosine_similarity(cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01, tile: int = TILE) -> DataFrame:
-    """Cosine between items as vectors of per-customer line counts, top
-    neighbours per item."""
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add ``similarity`` to pairs whose ``product`` leaves out the large histories."""
+    a, b = (vectors.select(F.col("item_id").alias(x), F.col("norm").alias(f"n{x}"), F.col("large").alias(f"l{x}")) for x in "ab")
+    both = pairs.join(a, "a").join(b, "b")
+    shared = F.aggregate(
+        F.map_entries("la"), F.lit(0.0), lambda total, x: total + x["value"] * F.coalesce(F.element_at("lb", x["key"]), F.lit(0.0))
+    )
+    dot = F.col("product") + F.coalesce(shared, F.lit(0.0))
+    return both.select("a", "b", (dot / (F.col("na") * F.col("nb"))).alias("similarity"))
+
+
+def _missing_neighbours(large: DataFrame, best: DataFrame, vectors: DataFrame, top: int, min_similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that only large histories hold and that may belong to the best of ``a``.
+
+    Such a similarity is at most the product of both items' shares in large histories.
+    With the worst neighbour of ``a`` so far this bounds the share of ``b``, so ``a``
+    meets only a prefix of each history in descending order of shares."""
+    last = best.filter(F.col("rank") == top).select(
+        F.col("a").alias("item_id"), F.col("similarity").alias("_least"), F.col("b").alias("_last")
+    )
+    shares = vectors.filter("large is not null").select("item_id", (F.col("part") / F.col("norm")).alias("share"))
+    items = large.select("user_id", "item_id").join(shares, "item_id").join(last, "item_id", "left")
+    level = lambda share: F.floor(4 * F.log2(share)).cast("int")
+    least = F.coalesce("_least", F.lit(min_similarity))
+    needed = least / F.col("share") * (1 - 1e-9)
+    a = items.filter(needed <= 1).select(
+        "user_id", F.col("item_id").alias("a"), F.col("share").alias("_sa"), least.alias("_least"), "_last",
+        F.explode(F.sequence(level(needed), F.lit(0))).alias("_level"),
+    )
+    b = items.select(
+        "user_id", F.col("item_id").alias("b"), F.col("share").alias("_sb"), F.least(level(F.col("share")), F.lit(0)).alias("_level")
+    )
+    bound = F.col("_sa") * F.col("_sb")
+    better = (bound > F.col("_least") * (1 + 1e-9)) | (bound >= F.col("_least") * (1 - 1e-9)) & (F.col("b") < F.col("_last"))
+    return a.join(b, ["user_id", "_level"]).filter((F.col("a") != F.col("b")) & better).select("a", "b").distinct()
+
+
+def cosine_similarity(
+    cleaned: DataFrame, top: int = 50, min_similarity: float = 0.01, tile: int = TILE, large_histories: int = LARGE_HISTORIES
+) -> DataFrame:
+    """Cosine between items as vectors of per-customer line counts, top neighbours per item.
+
+    Pairs come from the customers' histories, but the largest ones (more than ``tile``
+    items) don't form all their pairs: they add to pairs found elsewhere, pair each item
+    with their own most typical ones, and then only with items that can still make it
+    into the item's best."""
     base = cleaned.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
     counts = materialize(base.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("c")))
+    sizes = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > tile)
+    largest = materialize(top_k(sizes, [], [F.col("_n").desc(), F.col("user_id")], large_histories).select("user_id"))
     norms = counts.groupBy("item_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    dots = shared_products(counts, "user_id", "c", tile)
-    na = norms.select(F.col("item_id").alias("a"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("item_id").alias("b"), F.col("norm").alias("nb"))
-    half = (
-        dots.join(na, "a")
-        .join(nb, "b")
-        .select("a", "b", (F.col("product") / (F.col("na") * F.col("nb"))).alias("similarity"))
-        .filter(F.col("similarity") > min_similarity)
+    large = counts.join(largest, "user_id", "left_semi")
+    parts = large.groupBy("item_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("user_id", "c"))).alias("large"),
+        F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("part"),
     )
-    ranked = top_k(both_ways(half), ["a"], [F.col("similarity").desc(), F.col("b")], top)
-    return ranked.select(
+    vectors = materialize(norms.join(parts, "item_id", "left"))
+    weighted = large.join(norms, "item_id").withColumn("_w", F.col("c") / F.col("norm"))
+    typical = top_k(weighted, ["user_id"], [F.col("_w").desc(), F.col("item_id")], top + 1).select("user_id", F.col("item_id").alias("x"))
+    seeds = typical.join(large.select("user_id", "item_id"), "user_id").filter(F.col("x") != F.col("item_id"))
+    seeds = seeds.select(F.least("x", "item_id"), F.greatest("x", "item_id"), F.lit(0.0))
+    dots = shared_products(counts.join(largest, "user_id", "left_anti"), "user_id", "c", tile, seeds)
+    found = both_ways(_cosines(dots, vectors).filter(F.col("similarity") > min_similarity))
+    order = [F.col("similarity").desc(), F.col("b")]
+    best = materialize(top_k(found, ["a"], order, top))
+    missing = _missing_neighbours(large, best, vectors, top, min_similarity).withColumn("product", F.lit(0.0))
+    # A pair found before comes back without the share of small histories: the higher value is the true one.
+    more = _cosines(missing, vectors).filter(F.col("similarity") > min_similarity)
+    every = best.select("a", "b", "similarity").unionByName(more).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    return top_k(every, ["a"], order, top).select(
         F.col("a").alias("item_id"), F.col("b").alias("similar_item_id"), "similarity", F.col("rank").cast("int")
     )
 

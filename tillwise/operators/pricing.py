@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exprs import nan_to_null, round_half_up
-from tillwise.functions.ranks import mid_ranks, top_k
+from tillwise.functions.ranks import exact_quantiles, mid_ranks, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.functions.stats import chi_square_survival, correlation_p_value, pearson
 from tillwise.operators.cleaning import ANALYTICS_LINES_SQL as _AL
@@ -107,15 +107,28 @@ def price_periods(lines: DataFrame) -> DataFrame:
     return out.select("month", "avg_price", "median_price", "std_price", "tickets", label.alias("period_type"))
 
 
+def most_variable_items(variation: DataFrame, top: int = 20) -> DataFrame:
+    """The items whose prices vary most."""
+    ranked = top_k(variation, [], [F.col("price_cv").desc(), F.col("item_id")], top)
+    columns = ["item_id", "purchase_count", "min_price", "max_price", "mean_price", "std_price", "price_cv"]
+    return ranked.select(F.col("rank").cast("int"), *columns)
+
+
+def price_period_counts(periods: DataFrame) -> DataFrame:
+    """Number of months of low, normal and high prices; each kind has a row."""
+    count = lambda kind: F.struct(F.lit(kind).alias("period_type"), F.count_if(F.col("period_type") == kind).alias("months"))
+    return periods.agg(F.array(*map(count, ["Low", "Normal", "High"])).alias("_kinds")).select(F.inline("_kinds"))
+
+
 def price_variation_summary(variation: DataFrame) -> DataFrame:
     """Count and share per price class with overall CV and range figures."""
     overall = variation.agg(
         F.count(F.lit(1)).alias("_all"),
         F.avg("price_cv").alias("mean_cv"),
-        F.percentile("price_cv", 0.5).alias("median_cv"),
         F.max("price_range").alias("max_range"),
         F.avg("price_range").alias("mean_range"),
     )
+    overall = attach_scalars(overall, exact_quantiles(variation, "price_cv", [0.5], names=["median_cv"]))
     per_type = variation.groupBy("price_type").agg(F.count(F.lit(1)).alias("items"))
     return attach_scalars(per_type, overall).select(
         "price_type",
@@ -318,8 +331,8 @@ def elasticity_summary(elasticity: DataFrame) -> DataFrame:
     overall = elasticity.agg(
         F.count(F.lit(1)).alias("_all"),
         F.avg("elasticity_estimate").alias("mean_elasticity"),
-        F.percentile("elasticity_estimate", 0.5).alias("median_elasticity"),
     )
+    overall = attach_scalars(overall, exact_quantiles(elasticity, "elasticity_estimate", [0.5], names=["median_elasticity"]))
     per = elasticity.groupBy("elasticity_type").agg(F.count(F.lit(1)).alias("items"))
     return attach_scalars(per, overall).select(
         "elasticity_type",

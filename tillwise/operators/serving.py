@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
 from tillwise.functions.exprs import clip, round_half_up
-from tillwise.functions.ranks import top_k
+from tillwise.functions.ranks import ordered_index, top_k
 from tillwise.functions.scalars import attach_scalars
 from tillwise.operators import candidates as G
 from tillwise.operators.model import Model
@@ -20,16 +20,21 @@ from tillwise.operators.requests import route_users, validate_requests
 from tillwise.operators.rerank import RECOMMENDATION_COLUMNS, band_table, rerank
 from tillwise.sources.tables import LINE_COLUMNS
 
-# Price buckets for range lookups: quarter octaves of the price, one bucket
-# for prices <= 0. Items inside a bucket are bounded by how densely the catalog
-# fills one price band, and a range of any width spans few buckets.
-_NONPOSITIVE_BUCKET = -100_000
-_BUCKETS_PER_OCTAVE = 4
-
-
-def price_bucket(price: Column) -> Column:
-    return F.when(price <= 0, F.lit(_NONPOSITIVE_BUCKET)).otherwise(
-        F.floor(F.log2(price) * _BUCKETS_PER_OCTAVE).cast("int")
+def _rank_below(items: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add ``_first`` and ``_end`` to ranges: the places, in ascending order of price
+    from 0, of their first item and of the first item after them."""
+    priced = items.select("price", F.lit(1).alias("_side"), F.lit(None).cast(ranges.schema["range_id"].dataType).alias("range_id"), F.lit(1).alias("_item"))
+    low = ranges.filter("lo is not null").select("lo", F.lit(0), "range_id", F.lit(0))
+    high = ranges.filter("hi is not null").select("hi", F.lit(2), "range_id", F.lit(0))
+    merged = priced.union(low).union(high)
+    counted = ordered_index(merged, [F.col("price"), F.col("_side")], running="_item", running_name="_before")
+    counted = counted.filter("_item = 0").groupBy("range_id").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_before"))).alias("_first"),
+        F.max(F.when(F.col("_side") == 2, F.col("_before"))).alias("_end"),
+    )
+    total = items.agg(F.count(F.lit(1)).alias("_all"))
+    return attach_scalars(ranges.join(counted, "range_id", "left"), total).withColumns(
+        {"_first": F.coalesce("_first", F.lit(0)), "_end": F.coalesce("_end", "_all")}
     )
 
 
@@ -37,33 +42,29 @@ def top_items_in_price_range(items: DataFrame, ranges: DataFrame, max_n: int = D
     """The first ``max_n`` items by ``pop_rank`` whose price lies in each range.
 
     ``items``: ``item_id, price, pop_rank``. ``ranges``: ``range_id, lo, hi``
-    (inclusive; null lo means no lower bound, null hi no upper bound). A range
-    join on price buckets: buckets strictly inside a range contribute their
-    own best ``max_n`` items, the two edge buckets all their items, filtered
-    exactly. The answer is exact and no range meets the whole catalog."""
-    it = items.withColumn("_b", price_bucket(F.col("price")))
-    best = top_k(it, ["_b"], [F.col("pop_rank")], max_n).drop("rank")
-    bounds = it.agg(F.min("_b").alias("_bmin"), F.max("_b").alias("_bmax"))
-    r = attach_scalars(ranges, bounds)
-    blo = F.when(F.col("lo").isNull(), F.col("_bmin")).otherwise(F.greatest(price_bucket(F.col("lo")), F.col("_bmin")))
-    bhi = F.when(F.col("hi").isNull(), F.col("_bmax")).otherwise(F.least(price_bucket(F.col("hi")), F.col("_bmax")))
-    r = r.withColumns({"_blo": blo, "_bhi": bhi}).filter(F.col("_blo") <= F.col("_bhi"))
-    edges = r.select("range_id", "lo", "hi", F.explode(F.array_distinct(F.array("_blo", "_bhi"))).alias("_b"))
-    inner_buckets = F.filter(
-        F.sequence(F.col("_blo"), F.col("_bhi")), lambda b: (b > F.col("_blo")) & (b < F.col("_bhi"))
-    )
-    inner = r.select("range_id", "lo", "hi", F.explode(inner_buckets).alias("_b"))
-    in_range = (F.col("lo").isNull() | (F.col("price") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("price") <= F.col("hi")))
-    from_edges = edges.join(it, "_b").filter(in_range)
-    from_inner = inner.join(best, "_b")
-    cands = from_edges.unionByName(from_inner).select("range_id", "item_id", "price", "pop_rank")
-    return top_k(cands, ["range_id"], [F.col("pop_rank")], max_n)
+    (inclusive; null lo means no lower bound, null hi no upper bound). Items in order of
+    price are the leaves of a tree whose nodes hold 2, 4, 8, ... neighbours, each with
+    its own best ``max_n``. A range is the union of at most two nodes of each size, so it
+    reads a number of rows that grows with the logarithm of the catalogue."""
+    placed = ordered_index(items.filter("price is not null"), [F.col("price"), F.col("item_id")], name="_place", start=0)
+    levels = max(1, placed.count()).bit_length()
+    level = F.explode(F.expr(f"sequence(0, {levels - 1})")).alias("_level")
+    node = F.expr("shiftright(_place, _level)").alias("_node")
+    nodes = placed.select("item_id", "price", "pop_rank", "_place", level).select("*", node)
+    best = top_k(nodes, ["_level", "_node"], [F.col("pop_rank")], max_n).select("_level", "_node", "item_id", "price", "pop_rank")
+    cut = _rank_below(items.filter("price is not null"), ranges).select("range_id", "_first", "_end", level)
+    # What is left of the range at this size, after smaller nodes took the odd ends.
+    cut = cut.select("range_id", "_level", F.expr("shiftright(_first + shiftleft(1L, _level) - 1, _level)").alias("_l"),
+                     F.expr("shiftright(_end, _level)").alias("_r")).filter("_l < _r")
+    ends = F.array_compact(F.array(F.when(F.col("_l") % 2 == 1, F.col("_l")), F.when(F.col("_r") % 2 == 1, F.col("_r") - 1)))
+    parts = cut.select("range_id", "_level", F.explode(ends).alias("_node")).join(best, ["_level", "_node"])
+    return top_k(parts.select("range_id", "item_id", "price", "pop_rank"), ["range_id"], [F.col("pop_rank")], max_n)
 
 
 def _ranged_popular(req: DataFrame, model: Model, lo: Column, hi: Column, n: Column, max_n: int) -> DataFrame:
     """Top n popular items within [lo, hi] for each request, via distinct ranges."""
     finite = F.when(hi != F.lit(float("inf")), hi)
-    keyed = req.withColumns({"_lo": lo, "_hi": finite}).withColumn("range_id", F.xxhash64("_lo", "_hi"))
+    keyed = req.withColumns({"_lo": lo, "_hi": finite}).withColumn("range_id", F.to_json(F.struct("_lo", "_hi")))
     ranges = keyed.select("range_id", F.col("_lo").alias("lo"), F.col("_hi").alias("hi")).distinct()
     items = model.popularity.select("item_id", F.col("avg_price").alias("price"), "pop_rank")
     top = top_items_in_price_range(items, ranges, max_n)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
 from tillwise.functions.scalars import attach_scalars
+from tillwise.operators import campaigns as CP
 from tillwise.operators import cleaning as C
 from tillwise.operators import features as FT
 from tillwise.operators import models as M
@@ -248,6 +249,15 @@ def rfm_segmentation(lines: DataFrame, out: str) -> DataFrame:
     return written
 
 
+def segment_transitions(lines: DataFrame, first: dt.date, months: int, out: str) -> DataFrame:
+    """Write every customer's segment at each month's end; return who moved."""
+    write_table(CP.monthly_segments(V.ticket_level(lines), first, months), f"{out}/monthly_segments", partition_by=["month"])
+    written = lines.sparkSession.read.schema("user_id string, user_type string, segment string, month string").parquet(
+        f"{out}/monthly_segments"
+    )
+    return CP.segment_transitions(written)
+
+
 def spending_segmentation(lines: DataFrame, out: str) -> DataFrame:
     """Per cohort spending profiles and tiers; write tiers, thresholds and tier
     statistics; return the tiers."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import analytics as A
+from tillwise.operators import campaigns as CP
 from tillwise.operators import cleaning as C
 from tillwise.operators import features as FT
 from tillwise.operators import models as M
@@ -27,12 +28,14 @@ from tillwise.operators.requests import validate_requests as _validate
 from tillwise.operators.rerank import rerank as _rerank
 from tillwise.operators.model import TABLES
 from tillwise.plans import jobs as J
+from tillwise.plans import refresh as R
 from tillwise.plans.folders import job_folder, stable_folder
 from tillwise.sources.sheets import ingest_sheets as _ingest_sheets
 from tillwise.sources.tables import read_pos_lines, read_table, table_path
 from tillwise.streaming import till_stream as ST
 
 STRICT_AS_OF = dt.datetime(2026, 1, 4)
+DELIVERED_FROM = dt.datetime(2026, 1, 1)
 
 
 def pos_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +130,10 @@ def copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
     return A.copurchase_pairs(analytics_lines(spark, root))
 
 
+def basket_lift(spark: SparkSession, root: str) -> DataFrame:
+    return A.basket_lift(analytics_lines(spark, root))
+
+
 def time_features(spark: SparkSession, root: str) -> DataFrame:
     return A.time_features(analytics_lines(spark, root))
 
@@ -159,6 +166,14 @@ def price_periods(spark: SparkSession, root: str) -> DataFrame:
     return P.price_periods(analytics_lines(spark, root))
 
 
+def most_variable_items(spark: SparkSession, root: str) -> DataFrame:
+    return P.most_variable_items(P.price_variation(analytics_lines(spark, root)))
+
+
+def price_period_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.price_period_counts(price_periods(spark, root))
+
+
 def price_variation_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.price_variation_summary(P.price_variation(analytics_lines(spark, root)))
 
@@ -242,6 +257,27 @@ def spending_tier_stats(spark: SparkSession, root: str) -> DataFrame:
     return V.spending_tier_stats(V.spending_tiers(profiles, V.spending_thresholds(profiles)), lines)
 
 
+def spending_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return V.spending_extremes(spending_tiers(spark, root))
+
+
+# ---------------------------------------------------------------- campaigns
+
+
+def restock_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return CP.restock_reminders(cleaned_lines(spark, root), STRICT_AS_OF)
+
+
+def deal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    lines = analytics_lines(spark, root)
+    return CP.deal_alerts(lines, item_elasticity(spark, root), user_items(spark, root), STRICT_AS_OF)
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Who moved between RFM segments, month by month from July 2024 to December 2025."""
+    return J.segment_transitions(analytics_lines(spark, root), dt.date(2024, 7, 1), 18, job_folder(spark, "segment_transitions"))
+
+
 # ---------------------------------------------------------------- features and models
 
 
@@ -298,6 +334,14 @@ def item_catalog(spark: SparkSession, root: str) -> DataFrame:
     return FT.item_catalog(cleaned_lines(spark, root))
 
 
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    return FT.catalog_summary(item_catalog(spark, root))
+
+
+def presence_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return FT.presence_interactions(C.clean_strict(pos_lines(spark, root), STRICT_AS_OF))
+
+
 def time_split(spark: SparkSession, root: str) -> DataFrame:
     return FT.time_split(cleaned_lines(spark, root))
 
@@ -490,6 +534,15 @@ def reload_models(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def refresh_models(spark: SparkSession, root: str) -> DataFrame:
+    """Models of the lines up to ``DELIVERED_FROM``, refreshed with all later lines."""
+    lines, state = pos_lines(spark, root), job_folder(spark, "refresh_models")
+    delivered = F.coalesce(F.col("ticket_datetime") >= F.lit(DELIVERED_FROM), F.lit(False))
+    R.add_lines(lines.filter(~delivered), state)
+    R.write_models(spark, state)
+    return R.refresh_models(lines.filter(delivered), state)
+
+
 def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
     return J.rfm_segmentation(analytics_lines(spark, root), job_folder(spark, "rfm_segmentation"))
 
