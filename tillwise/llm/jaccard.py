@@ -46,6 +46,8 @@ from tillwise.llm.text import record_batch, slices, text_bytes, window_hashes
 WORDS, PERCENT = 5, 80
 #: Shingles that so many sets of one batch share count as common, the most frequent first.
 COMMON, MOST_COMMON = 4, 1 << 20
+#: So many document ids at most are sent to all executors; beyond, texts are joined by id.
+BROADCAST_IDS = 1 << 20
 #: Candidates that a task compares at a time.
 _PAIRS = 1 << 21
 
@@ -196,6 +198,7 @@ def _candidates(index: DataFrame, pairs, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar enough."""
+    pairs = materialize(pairs)
     one, other = (sets.select(F.col("key").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in "ab")
     both = pairs.join(one, "a").join(other, "b")
     shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
@@ -219,7 +222,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     every = materialize(_sets(docs, words, 100 - percent + 5))
     filled = every.filter("key is not null and doc_id is not null")
     chosen = materialize(_with_partners(filled, percent))
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = chosen.select("doc_id").distinct()
+    wanted = F.broadcast(wanted) if chosen.count() <= BROADCAST_IDS else wanted
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     sets = materialize(_sets(texts, words, 100).filter("key is not null").select("key", "hashes"))
     roots = components(set_links(sets, percent)).withColumnRenamed("node", "key")
     first = filled.groupBy("key").agg(F.min("doc_id").alias("first_id"))
