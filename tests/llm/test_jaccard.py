@@ -77,3 +77,14 @@ def test_similar_sets_always_share_an_index_key():
         met, i, j = np.intersect1d(a, b, return_indices=True)
         assert len(met)
         assert np.minimum(a_left[i], b_left[j]).max() >= shared
+
+
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 2, 5, 60, 300, 4000):
+        one = rng.integers(-(1 << 63), (1 << 63) - 1, size)
+        for kept, added in ((size, 0), (size - size // 8, size // 9), (0, size), (size, 3 * size)):
+            other = np.r_[one[:kept], rng.integers(-(1 << 63), (1 << 63) - 1, added)]
+            if len(other):
+                distance = jaccard.parity_distance(jaccard.parities(one), jaccard.parities(other))
+                assert distance <= size - kept + added and distance % 2 == (size - kept + added) % 2

@@ -32,6 +32,7 @@ without an id. Rows with one id are separate documents of the same name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -196,23 +197,63 @@ def _candidates(index: DataFrame, pairs, percent: int) -> DataFrame:
     return met.select("index_key", "key", "size", "left", "group").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough."""
-    pairs = materialize(pairs)
-    one, other = (sets.select(F.col("key").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in "ab")
-    both = pairs.join(one, "a").join(other, "b")
+def parities(hashes: np.ndarray) -> bytes:
+    """For each remainder of the hashes by a power of two, twice their number or more,
+    whether an odd number of hashes has it. Two sets have at least as many hashes that
+    only one of them holds as these bits differ."""
+    bits = max(8, 1 << (2 * len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount(hashes & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def parity_distance(one: bytes, other: bytes) -> int:
+    """How many parities differ, after folding the longer ones to the shorter."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
+def _parity_table(sets: DataFrame) -> DataFrame:
+    schema = pa.schema([("key", pa.int64()), ("size", pa.int64()), ("bits", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [x.values.to_numpy() for x in batch.column("hashes")]
+            yield record_batch(schema, batch.column("key"), list(map(len, lists)), list(map(parities, lists)))
+
+    return sets.select("key", "hashes").mapInArrow(run, "key bigint, size bigint, bits binary")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough. Most others show it by their parities, a small
+    fraction of the sets, so few whole sets are moved."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, one, other, size = (c.to_pylist() for c in batch.columns)
+            near = [(100 + percent) * parity_distance(x, y) <= (100 - percent) * n for x, y, n in zip(one, other, size, strict=True)]
+            yield record_batch(schema, *(list(compress(x, near)) for x in (a, b)))
+
+    one, other = (parity.select(F.col("key").alias(c), F.col("bits").alias(f"{c}_bits"), F.col("size").alias(f"{c}_size")) for c in "ab")
+    met = materialize(pairs).join(one, "a").join(other, "b")
+    met = met.select("a", "b", "a_bits", "b_bits", (F.col("a_size") + F.col("b_size")).alias("size"))
+    near = materialize(met.mapInArrow(run, "a bigint, b bigint"))
+    one, other = (
+        sets.select(F.col("key").alias(c), F.col("hashes").alias(f"{c}_hashes")).join(near.select(c).distinct(), c, "left_semi")
+        for c in "ab"
+    )
     shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    return both.filter((100 + percent) * shared >= percent * (F.size("a_hashes") + F.size("b_hashes"))).select("a", "b")
+    enough = (100 + percent) * shared >= percent * (F.size("a_hashes") + F.size("b_hashes"))
+    return near.join(one, "a").join(other, "b").filter(enough).select("a", "b")
 
 
 def set_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets, given by ``key`` and ascending ``hashes``."""
-    index = materialize(_index(sets, percent))
-    first = _linked(_candidates(index.withColumn("group", F.col("key")), typical_pairs, percent), sets, percent)
+    index, parity = materialize(_index(sets, percent)), materialize(_parity_table(sets))
+    first = _linked(_candidates(index.withColumn("group", F.col("key")), typical_pairs, percent), sets, parity, percent)
     first = materialize(first)
     groups = components(first).withColumnsRenamed({"node": "key", "root": "group"})
     grouped = index.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    return first.union(_linked(_candidates(grouped, group_pairs, percent), sets, percent))
+    return first.union(_linked(_candidates(grouped, group_pairs, percent), sets, parity, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
