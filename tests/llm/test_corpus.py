@@ -269,3 +269,13 @@ def test_empty_tables(docs, scratch):
         byte_bpe.token_digests(none, path),
     ):
         assert made.count() == 0
+
+
+def test_every_character_is_encoded_as_by_tiktoken():
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c}{c} {c}!" for c in every[i : i + 4000]) for i in range(0, len(every), 4000)]
+    for text, ids in zip(texts, byte_bpe.Encoder(tokens).encode(texts), strict=True):
+        assert ids.as_py() == known.encode_ordinary(text), hex(ord(text[1]))

@@ -14,8 +14,8 @@ Special tokens are ordinary text. Decoding maps every id back to its bytes.
 A pre-token never reaches over a single space between two other characters, so
 texts are first cut there, and a task remembers the ids of the pieces it met.
 
-Null and empty texts have no ids. Letters and digits are those of the ``regex``
-package's Unicode version.
+Null and empty texts have no ids. Letters and digits are those of the tiktoken
+library, whose Unicode version may differ from that of the ``regex`` package.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,16 +100,39 @@ def _pieces(text: str) -> list[str]:
     return [first, *[f" {piece}" for piece in rest]]
 
 
+@lru_cache(maxsize=1)
+def stand_ins() -> dict[int, str]:
+    """For each character that only one of both libraries counts as a letter or digit,
+    one that is to ``regex`` what the character is to tiktoken."""
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    out: dict[int, str] = {}
+    for kind, letter in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
+        known = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+        theirs = set(known.decode_bytes(known.encode_ordinary(every)).decode())
+        ours = set("".join(regex.findall(kind, every)))
+        out = {ord(c): "!" for c in ours - theirs} | out | {ord(c): letter for c in theirs - ours}
+    return out
+
+
 class Encoder:
     """Encoder of one vocabulary."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.whole = {token: struct.pack("i", rank) for rank, token in enumerate(tokens)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise(tokens))
-        self.split = regex.compile(PATTERN).findall
+        self.find = regex.compile(PATTERN).findall
+        self.odd = frozenset(map(chr, stand_ins()))
         self.known: dict[str, bytes] = {}
         self.remembered = 0
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        if text.isascii() or self.odd.isdisjoint(text):
+            return self.find(text)
+        ends = list(accumulate(map(len, self.find(text.translate(stand_ins()))), initial=0))
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def _learn(self, pieces: list[str]) -> None:
         parts = [self.split(piece) for piece in pieces]
         new = list(set(chain.from_iterable(parts)))
