@@ -235,6 +235,10 @@ def test_shards(spark, docs, texts, scratch):
     assert max(rest) - min(rest) < 0.02 * max(rest)
     maps = spark.read.parquet(f"{scratch}/maps")
     assert {r.version: r["count"] for r in maps.groupBy("version").count().collect()} == {1: 8192, 2: 8192}
+    again = sharding.shard_documents(docs, 5, f"{scratch}/maps")
+    assert again.count() == len(texts) and sharding.load_map(spark, f"{scratch}/maps").first().version == 3
+    with pytest.raises(ValueError, match="version 3"):
+        sharding.save_map(sharding.load_map(spark, f"{scratch}/maps"), f"{scratch}/maps")
 
 
 def test_one_more_shard_moves_few_slots(spark):

@@ -31,6 +31,13 @@ def test_equals_brute_force(spark, monkeypatch):
     assert {q: sorted(x) for q, x in got.items()} == expected
 
 
+def test_repeated_queries_are_searched_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [2.0, 0.0]), *((i, [i / 8, 1.0]) for i in range(1, 6))]
+    frame = spark.createDataFrame(rows, "id bigint, vector array<float>")
+    got = sorted(map(tuple, topk.top_k(frame, frame.filter("id = 0"), 3).collect()))
+    assert got == [(0, n, 6 - n, (6 - n) * 32 * 256) for n in (1, 2, 3)]
+
+
 def test_few_rows(spark):
     frame = spark.createDataFrame([(0, [1.0]), (1, [-1.0])], "id bigint, vector array<float>")
     assert [tuple(r) for r in topk.top_k(frame, frame.filter("id = 0"), 5).collect()] == [(0, 1, 1, -65536)]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.materialize import materialize
+from tillwise.plans.jobs import is_dir
 
 SLOTS = 8192
 ROW_BYTES = 16
@@ -76,7 +77,10 @@ def rebalance(shard_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
 
 
 def save_map(shard_map: DataFrame, folder: str) -> None:
-    """Add a version to the maps stored in ``folder``."""
+    """Add a version to the maps stored in ``folder``; a stored version is never replaced."""
+    spark, version = shard_map.sparkSession, shard_map.agg(F.max("version")).first()[0]
+    if is_dir(spark, folder) and not load_map(spark, folder, version).isEmpty():
+        raise ValueError(f"{folder} has version {version} already")
     shard_map.coalesce(1).write.mode("append").partitionBy("version").parquet(folder)
 
 
@@ -100,10 +104,14 @@ def place(measured: DataFrame, shard_map: DataFrame) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int, folder: str, slots: int = SLOTS) -> DataFrame:
-    """Store a map balanced by bytes in ``folder`` and place every document by it."""
+    """Store a map balanced by bytes in ``folder`` and place every document by it.
+
+    A folder that holds maps already gets one more version, edited from its latest, so
+    that few documents move."""
+    spark = docs.sparkSession
     measured = materialize(measure(docs, slots))
     loads = measured.groupBy("slot").agg(F.sum("size").alias("bytes"))
-    first = first_map(docs.sparkSession, shards, slots)
-    save_map(first, folder)
-    save_map(rebalance(first, loads, shards), folder)
-    return place(measured, load_map(docs.sparkSession, folder))
+    if not is_dir(spark, folder):
+        save_map(first_map(spark, shards, slots), folder)
+    save_map(rebalance(load_map(spark, folder), loads, shards), folder)
+    return place(measured, load_map(spark, folder))

@@ -14,7 +14,9 @@ so that work is spread evenly and no task holds all rows of either side.
 
 Vectors that are null or hold a null or a value that is not finite take no part.
 Shorter vectors count as padded with zeros. Equal scores go to the smaller id.
-Rows with the query's id are not its candidates.
+Rows with the query's id are not its candidates. A query given several times is
+searched once; of different vectors with one id, the first in order of components is
+the query. Scores are 64-bit numbers, so components must stay below about a million.
 """
 
 from __future__ import annotations
@@ -118,7 +120,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Columns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each
     query's ``k`` best vectors. Both tables have columns ``id`` and ``vector``."""
     finite = "vector is not null and id is not null and forall(vector, x -> x is not null and abs(x) < double('Infinity'))"
-    vectors, queries = vectors.filter(finite), queries.filter(finite)
+    vectors = vectors.filter(finite)
+    queries = queries.filter(finite).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks, query_blocks = (max(1, -(-t.count() // size)) for t, size in ((vectors, BLOCK), (queries, QUERY_BLOCK)))
 
     def dealt(table: DataFrame, own: int, others: int, names: tuple[str, str]) -> DataFrame:
