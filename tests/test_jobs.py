@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import line, lines_df
 from tillwise.operators.cleaning import clean_basic
 from tillwise.plans import jobs as J
 from tillwise.sources.tables import read_pos_lines, read_table
@@ -21,6 +22,25 @@ def test_resume_after_stop_gives_same_manifest(spark, sf0001, scratch):
     assert full.n_train + full.n_test == clean_basic(pos).count()
 
 
+def test_resume_rebuilds_only_what_is_missing_or_outdated(spark, scratch):
+    def written(name):
+        return sorted(f for f in os.listdir(f"{out}/{name}") if f.startswith("part-"))
+
+    out = f"{scratch}/set"
+    pos = lines_df(spark, [line(user=f"u{i % 5}", item=f"I{i % 7}", ticket=i, price=float(i)) for i in range(40)])
+    full = J.resume_training_set(pos, out).collect()
+    names = ["interactions", "item_similarities", "user_features", "item_features"]
+    first = {n: written(n) for n in names}
+    os.remove(f"{out}/user_features/_SUCCESS")  # as after a stop while it was written
+    assert J.resume_training_set(pos, out, top_k=3).collect() == full
+    assert {n for n in names if written(n) != first[n]} == {"user_features", "item_similarities"}
+    more = pos.union(lines_df(spark, [line(user="new", item="NEW")]))
+    J.write_table(clean_basic(more), f"{out}/cleaned")
+    second = {n: written(n) for n in names}
+    assert J.resume_training_set(more, out).first().n_users == 6
+    assert all(written(n) != second[n] for n in names)
+
+
 def test_model_reload_tolerates_missing_artifacts(spark, sf0001, scratch):
     with pytest.raises(FileNotFoundError):
         J.load_model(spark, os.path.join(scratch, "absent"))

@@ -1,8 +1,8 @@
 """Batch jobs that read inputs and write their artifacts to an output folder.
 
 Every artifact is written whole with ``mode('overwrite')``; a job stopped
-half way and started again replaces what it had written, so a rerun gives the
-same tables as one uninterrupted run. Markers and manifests are written last.
+half way and started again replaces what is incomplete or outdated, so a rerun
+gives the same tables as one uninterrupted run. Markers and manifests are written last.
 Paths may be on any Hadoop file system; existence checks go through the
 session's Hadoop configuration.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,18 +130,41 @@ def _manifest(cleaned: DataFrame, test_size: float) -> DataFrame:
     )
 
 
+def lines_fingerprint(lines: DataFrame) -> str:
+    """The same for the same lines in any order, however often they are written anew."""
+    row = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*LINE_COLUMNS).cast("decimal(38,0)"))).first()
+    return f"{row[0]} lines, {row[1]}"
+
+
+def ensure_table(
+    spark: SparkSession, build: Callable[[], DataFrame], out: str, name: str, made_from: str, partition_by: list[str] | None = None
+) -> bool:
+    """Write table ``name`` unless it is there, complete, and made from the same data and
+    settings. What it was made from is noted once it is complete. Returns whether it wrote."""
+    note = f"{out}/fingerprints/{name}"
+    if is_complete(spark, f"{out}/{name}") and is_complete(spark, note) and spark.read.text(note).first()[0] == made_from:
+        return False
+    write_table(build(), f"{out}/{name}", partition_by=partition_by)
+    spark.createDataFrame([(made_from,)], "value string").coalesce(1).write.mode("overwrite").text(note)
+    return True
+
+
+def _line_counts(cleaned: DataFrame) -> DataFrame:
+    ids = cleaned.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return ids.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+
+
 def build_training_set(cleaned: DataFrame, out: str, test_size: float = 0.2, top_k: int = 50) -> DataFrame:
-    """Write the training-set artifacts of cleaned lines of both cohorts, then
-    the manifest, and return the manifest row."""
-    spark = cleaned.sparkSession
+    """Write those training-set artifacts of cleaned lines of both cohorts that are
+    missing, incomplete or outdated, then the manifest, and return the manifest row."""
+    spark, source = cleaned.sparkSession, lines_fingerprint(cleaned)
     ids = cleaned.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    counts = ids.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
-    write_table(counts, f"{out}/interactions")
-    write_table(FT.index_ids(ids), f"{out}/index_maps", partition_by=["kind"])
-    write_table(M.cosine_similarity(cleaned, top=top_k), f"{out}/item_similarities")
-    write_table(FT.user_features(cleaned), f"{out}/user_features")
-    write_table(FT.item_features(cleaned), f"{out}/item_features")
-    write_table(FT.time_split(cleaned, test_size), f"{out}/split", partition_by=["split"])
+    ensure_table(spark, lambda: _line_counts(cleaned), out, "interactions", source)
+    ensure_table(spark, lambda: FT.index_ids(ids), out, "index_maps", source, ["kind"])
+    ensure_table(spark, lambda: M.cosine_similarity(cleaned, top=top_k), out, "item_similarities", f"{source}, top {top_k}")
+    ensure_table(spark, lambda: FT.user_features(cleaned), out, "user_features", source)
+    ensure_table(spark, lambda: FT.item_features(cleaned), out, "item_features", source)
+    ensure_table(spark, lambda: FT.time_split(cleaned, test_size), out, "split", f"{source}, test {test_size}", ["split"])
     manifest = _manifest(cleaned, test_size)
     row = manifest.collect()[0].asDict()
     write_json_row(spark, row, f"{out}/manifest")
@@ -155,8 +179,8 @@ def prepare_training_set(pos: DataFrame, out: str, test_size: float = 0.2, top_k
 
 
 def resume_training_set(pos: DataFrame, out: str, test_size: float = 0.2, top_k: int = 50) -> DataFrame:
-    """Restartable training-set job: cleaned lines written completely by an
-    earlier run are reused; every other artifact is rebuilt whole; the
+    """Restartable training-set job: cleaned lines and artifacts written completely by an
+    earlier run are reused, if they were made from the same lines and settings; the
     manifest is written last."""
     spark = pos.sparkSession
     if not is_complete(spark, f"{out}/cleaned"):
