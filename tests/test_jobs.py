@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -85,3 +86,15 @@ def test_clean_exports_types_and_quarantines(spark, scratch):
     ]
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
     assert spark.read.option("header", True).csv(f"{out}/validation").count() == 2
+
+
+def test_history_lookup_reads_only_the_buckets_of_its_users(spark, scratch):
+    rows = [line(user=f"u{i % 20}" if i % 21 else None, ticket=i, ts=dt.datetime(2025, 1, 1 + i % 28)) for i in range(200)]
+    J.store_history(lines_df(spark, rows), f"{scratch}/history", buckets=16)
+    users = spark.createDataFrame([("u3",), ("u3",), ("u11",), ("nobody",)], "user_id string")
+    found = J.stored_history(users, f"{scratch}/history", buckets=16)
+    got = list(map(tuple, found.collect()))
+    assert sorted(got) == sorted(r for r in rows if r[4] in ("u3", "u11"))
+    assert [r[2] for r in got] == sorted((r[2] for r in got), reverse=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan

@@ -10,10 +10,12 @@ ranges end.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.functions.exprs import col
 from tillwise.functions.materialize import materialize
@@ -113,49 +115,58 @@ def exact_quantiles(
 
     Nothing is sorted and no buffer holds all values: the range that holds a wanted
     value is cut into ``bins``, values are counted by bin, and the bin with the wanted
-    rank is the next, smaller range, until its lowest and highest value are the same."""
+    rank is the next, smaller range, until its lowest and highest value are the same. The
+    driver holds two ranges for each group and quantile, so groups should be few."""
     names = list(names or [f"q{i}" for i in range(len(qs))])
     keys = [f"_g{i}" for i in range(len(group))]
     values = df.select(*[F.col(g).alias(k) for g, k in zip(group, keys, strict=True)], F.col(value).cast("double").alias("_v"))
     values = materialize(values.filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    whole = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    place = lambda q: (F.col("_n") - 1) * F.lit(float(q))
-    wanted = F.array(*[
-        F.struct(F.lit(i).alias("_q"), F.lit(up).alias("_up"), (F.ceil(place(q)) if up else F.floor(place(q))).alias("_rank"),
-                 (place(q) - F.floor(place(q))).alias("_share"))
-        for i, q in enumerate(qs) for up in (False, True)
-    ])
-    ranges = materialize(whole.filter("_n > 0").select(*keys, "_lo", "_hi", F.inline(wanted)))
-    while not ranges.filter("_lo < _hi").isEmpty():
-        ranges = materialize(_narrowed(values, ranges, keys, bins))
-    low, high = F.max(F.when(~F.col("_up"), F.col("_lo"))), F.max(F.when(F.col("_up"), F.col("_lo")))
-    found = ranges.groupBy(*keys, "_q").agg((low + F.max("_share") * (high - low)).alias("_value"))
-    per_group = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(n) for i, n in enumerate(names)])
-    return per_group.withColumnsRenamed(dict(zip(keys, group, strict=True)))
-
-
-def _narrowed(values: DataFrame, ranges: DataFrame, keys: list[str], bins: int) -> DataFrame:
-    """The ranges with each open one cut down to the bin that holds its rank."""
-    searched = ranges.filter("_lo < _hi").select(*[F.col(k).alias(f"{k}r") for k in keys], "_lo", "_hi").distinct()
+    whole = values.groupBy(*keys).agg(F.min("_v"), F.max("_v"), F.count(F.lit(1))).collect()
+    # Per group and quantile the two values around it: their ranks within a range of values.
+    searched = {}
+    for *own, low, high, n in whole:
+        for i, q in enumerate(qs):
+            for rank in {math.floor((n - 1) * q), math.ceil((n - 1) * q)} if n else ():
+                searched[(*own, i, rank)] = (low, high, rank)
+    while open_ranges := {k: v for k, v in searched.items() if v[0] < v[1]}:
+        searched |= _narrowed(values, open_ranges, keys, bins)
+    found = []
+    for *own, _, _, n in whole:
+        places = [(n - 1) * q for q in qs]
+        ends = [[searched[(*own, i, r(x))][0] for r in (math.floor, math.ceil)] for i, x in enumerate(places)] if n else []
+        found.append((*own, *([low + (x - math.floor(x)) * (high - low) for x, (low, high) in zip(places, ends, strict=True)] or [None] * len(qs))))
+    fields = [T.StructField(g, df.schema[g].dataType) for g in group] + [T.StructField(c, T.DoubleType()) for c in names]
+    return df.sparkSession.createDataFrame(found, T.StructType(fields))
+
+
+def _narrowed(values: DataFrame, ranges: dict[tuple, tuple], keys: list[str], bins: int) -> dict[tuple, tuple]:
+    """Each range of values cut down to the bin that holds its rank, and the rank in there."""
+    fields = [T.StructField(f"{k}r", values.schema[k].dataType) for k in keys]
+    fields += [T.StructField("_at", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
+    fields += [T.StructField("_rank", T.LongType())]
+    order = list(ranges)
+    wanted = values.sparkSession.createDataFrame(
+        [(*k[: len(keys)], i, *ranges[k]) for i, k in enumerate(order)], T.StructType(fields)
+    )
+    searched = wanted.drop("_at", "_rank").distinct()
     same = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"{k}r"))
-    # Halves keep the width finite; the last bin takes what rounding leaves over.
-    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
     within = values.join(F.broadcast(searched), same & F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    # Halves keep the width finite; the highest value has the last bin to itself, so that every range shrinks.
+    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+    number = F.when(F.col("_v") == F.col("_hi"), F.lit(bins - 1)).otherwise(F.least(F.floor(share * (bins - 1)), F.lit(bins - 2)))
     edges = [f"{k}r" for k in keys] + ["_lo", "_hi"]
-    last = F.when(F.col("_v") == F.col("_hi"), F.lit(bins - 1)).otherwise(F.least(F.floor(share * (bins - 1)), F.lit(bins - 2)))
-    counts = within.groupBy(*edges, last.alias("_bin")).agg(
+    counts = within.groupBy(*edges, number.alias("_bin")).agg(
         F.count(F.lit(1)).alias("_in"), F.min("_v").alias("_from"), F.max("_v").alias("_to")
     )
     before = Window.partitionBy(*edges).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_end", F.sum("_in").over(before)).withColumnsRenamed({"_lo": "_low", "_hi": "_high"})
-    held = (F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_in"))
-    match = same & (F.col("_lo") == F.col("_low")) & (F.col("_hi") == F.col("_high")) & held
-    rank = (F.col("_rank") - F.col("_end") + F.col("_in")).alias("_rank")
-    found = ranges.filter("_lo < _hi").join(F.broadcast(counts), match)
-    found = found.select(*keys, F.col("_from").alias("_lo"), F.col("_to").alias("_hi"), "_q", "_up", rank, "_share")
-    return ranges.filter("_lo = _hi").select(*found.columns).union(found)
+    counts = counts.withColumn("_end", F.sum("_in").over(before)).withColumnsRenamed({e: f"{e}c" for e in edges})
+    match = F.col("_rank").between(F.col("_end") - F.col("_in"), F.col("_end") - 1)
+    for e in edges:
+        match = match & F.col(e).eqNullSafe(F.col(f"{e}c"))
+    rows = counts.join(F.broadcast(wanted), match).select("_at", "_from", "_to", F.col("_rank") - F.col("_end") + F.col("_in")).collect()
+    return {order[at]: tuple(rest) for at, *rest in rows}
 
 
 def mid_ranks(values: DataFrame, value: str, weight: str = "cnt", name: str = "mid_rank") -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT, Params
@@ -188,6 +188,31 @@ def resume_training_set(pos: DataFrame, out: str, test_size: float = 0.2, top_k:
     return build_training_set(spark.read.parquet(f"{out}/cleaned"), out, test_size, top_k)
 
 
+# ---------------------------------------------------------------- purchase history
+
+HISTORY_BUCKETS = 256
+
+
+def _history_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
+
+
+def store_history(lines: DataFrame, out: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Write lines in buckets of customers, each sorted by customer and time, so that a
+    lookup reads few files and skips most of their row groups."""
+    bucketed = lines.withColumn("bucket", _history_bucket(buckets)).hint("rebalance", "bucket")
+    bucketed.sortWithinPartitions("bucket", "user_id", F.desc("ticket_datetime")).write.mode("overwrite").partitionBy("bucket").parquet(out)
+
+
+def stored_history(users: DataFrame, out: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """All stored lines of the given users, newest first, from their buckets only."""
+    spark = users.sparkSession
+    wanted = users.select("user_id").distinct()
+    held = sorted(r[0] for r in wanted.select(_history_bucket(buckets)).distinct().collect())
+    lines = spark.read.parquet(out).filter(F.col("bucket").isin(held))
+    return lines.join(wanted, "user_id", "left_semi").orderBy(F.col("ticket_datetime").desc_nulls_last()).select(*LINE_COLUMNS)
+
+
 # ---------------------------------------------------------------- models
 
 # Schemas of the saved model tables, used to give a missing artifact an empty table.

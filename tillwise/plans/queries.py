@@ -487,7 +487,11 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, root: str) -> DataFrame:
-    return S.user_history(requests(spark, root), pos_lines(spark, root))
+    """Stores the lines by customer on the first call for an input, and looks them up there."""
+    store = stable_folder(spark, "user_history", table_path(root, "pos_lines"))
+    if not J.is_complete(spark, store):
+        J.store_history(pos_lines(spark, root), store)
+    return J.stored_history(S.requested_users(requests(spark, root)), store)
 
 
 def model_stats(spark: SparkSession, root: str) -> DataFrame:
