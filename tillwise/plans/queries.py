@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.materialize import materialize
 from tillwise.operators import analytics as A
 from tillwise.operators import campaigns as CP
 from tillwise.operators import cleaning as C
@@ -389,6 +390,11 @@ def stored_model(spark: SparkSession, root: str) -> Model:
     )
 
 
+def popularity_only(spark: SparkSession, root: str) -> Model:
+    """For queries that read nothing but the popularity model: no lines are copied."""
+    return Model.from_tables({"popularity": materialize(popularity_model(spark, root))})
+
+
 def requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rec_requests")
 
@@ -402,8 +408,8 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_users(spark: SparkSession, root: str) -> DataFrame:
-    model = stored_model(spark, root)
-    return _route_users(_valid(spark, root), model.status).select("request_id", "user_id", "route", "primary_model")
+    status = FT.user_status(cleaned_lines(spark, root))
+    return _route_users(_valid(spark, root), status).select("request_id", "user_id", "route", "primary_model")
 
 
 def als_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -459,7 +465,7 @@ def recommend_nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return S.visitor_recommendations(requests(spark, root), stored_model(spark, root))
+    return S.visitor_recommendations(requests(spark, root), popularity_only(spark, root))
 
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
@@ -471,7 +477,7 @@ def basket_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popular_items(spark: SparkSession, root: str) -> DataFrame:
-    return S.popular_items(stored_model(spark, root))
+    return S.popular_items(popularity_only(spark, root))
 
 
 def user_info(spark: SparkSession, root: str) -> DataFrame:
