@@ -118,3 +118,20 @@ def test_cosine_of_customers_with_many_tiles(spark, large):
             sim, r = got[(a, b)]
             assert abs(sim + negc) < 1e-9 and r == rank
         assert len([k for k in got if k[0] == a]) == min(5, len(cands))
+
+
+def test_factors_cover_every_id_and_prefer_what_was_bought(spark):
+    rnd = random.Random(5)
+    # two groups of customers who buy from two halves of the shop
+    bought = {(f"u{u}", f"I{rnd.randrange(12) + 12 * (u % 2)}") for u in range(24) for _ in range(7)}
+    pairs = spark.createDataFrame([(u, i, rnd.uniform(0.5, 3)) for u, i in sorted(bought)], "user_id string, item_id string, signal_sum double")
+    users, items = (sorted({pair[k] for pair in bought}) for k in (0, 1))
+    index = spark.createDataFrame([("user", u, n) for n, u in enumerate(users)] + [("item", i, n) for n, i in enumerate(items)], "kind string, id string, idx int")
+    rows = M.als_model(pairs, index).collect()
+    assert sorted((r.kind, r.id) for r in rows) == sorted([("user", u) for u in users] + [("item", i) for i in items])
+    vectors = {(r.kind, r.id): np.array(r.features) for r in rows}
+    assert all(len(v) == 64 and np.isfinite(v).all() for v in vectors.values())
+    for u in users:
+        scores = {i: vectors["user", u] @ vectors["item", i] for i in items}
+        mine = [s for i, s in scores.items() if (u, i) in bought]
+        assert np.mean(mine) > np.mean([s for i, s in scores.items() if (u, i) not in bought])
