@@ -3,6 +3,7 @@ import math
 
 from helpers import line, lines_df
 from tillwise.operators import features as FT
+from tillwise.operators.cleaning import clean_basic
 
 T0 = dt.datetime(2025, 1, 1, 10)
 
@@ -19,6 +20,16 @@ def test_implicit_signal_points(spark):
     assert abs(sig[("v", 0.0)] - math.sqrt(0.1 * math.log(2))) < 1e-12
 
 
+def test_signal_moves_the_lines_once(spark):
+    rows = [line(user=f"u{i % 5}", item=f"I{i % 3}", ticket=i) for i in range(30)]
+    sig = FT.implicit_feedback(clean_basic(lines_df(spark, rows)))
+    assert len(sig.collect()) == 30
+    plan = sig._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    moved = [step for step in plan.splitlines() if "Exchange" in step and "ReusedExchange" not in step and "ticket_number" in step]
+    dealt = [step for step in plan.splitlines() if "REPARTITION_BY_COL" in step and "ReusedExchange" not in step]
+    assert len(dealt) == 1 and not moved
+
+
 def test_repurchase_gaps(spark):
     rows = [
         line(user="u", item="A", ts=dt.datetime(2025, 1, 1, 23), ticket=1),
