@@ -60,6 +60,23 @@ def test_copurchase_matches_line_pairs(spark):
             assert abs(got[(a, b)] - sim) < 1e-9
 
 
+def test_products_of_groups_in_several_lists(spark):
+    rnd = random.Random(4)
+    held = {(g, f"I{i}"): rnd.randint(1, 9) for g, n in (("large", 40), ("small", 4), ("single", 1)) for i in range(n)}
+    rows = spark.createDataFrame([(*k, v) for k, v in held.items()], "g string, item_id string, v bigint")
+    tiles = M.in_tiles(rows, "g", ["v"], tile=8)
+    lists = tiles.collect()
+    assert sorted((r.g, x.item_id, x.v) for r in lists for x in r.held) == sorted((*k, v) for k, v in held.items())
+    assert max(len(r.held) for r in lists) < 40
+    got = {(r.a, r.b): r["product"] for r in M.products_in_tiles(tiles, "g", "v").collect()}
+    expect = {}
+    for (g, a), va in held.items():
+        for (h, b), vb in held.items():
+            if g == h and a < b:
+                expect[a, b] = expect.get((a, b), 0) + va * vb
+    assert got == expect
+
+
 def test_cosine_matches_numpy(spark):
     rnd = random.Random(2)
     rows = [line(user=f"u{rnd.randint(0, 9)}", item=f"I{rnd.randint(0, 7)}", ticket=i) for i in range(120)]
