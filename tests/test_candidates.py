@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from helpers import most_rows
 from tillwise.operators import candidates as G
 from tillwise.operators import factor_search
 from tillwise.operators import serving as S
@@ -90,6 +91,22 @@ def test_popular_candidates_skip_owned(spark):
     assert [r.item_id for r in sorted(got, key=lambda r: (r.request_id, r["rank"])) if r.request_id == 2] == ["p0", "p1", "p2"]
 
 
+def test_popular_candidates_read_the_owned_items_once_per_user(spark):
+    pop = [(f"p{j:03d}", 1.0, 1.0 - j / 1000, j + 1) for j in range(400)]
+    owned = [("much", f"p{j:03d}", None) for j in range(300) if j % 7] + [("late", "p350", None), ("all", "gone", None)]
+    owned += [("all", f"p{j:03d}", None) for j in range(398)]
+    model = _model(spark, [], [], owned, pop)
+    asked = [(i, user, i % 5 > 0) for i, user in enumerate(["much"] * 60 + ["late", "all", "nobody", None] * 3)]
+    req = spark.createDataFrame(asked, "request_id bigint, user_id string, exclude_purchased boolean")
+    lists, got = G.popular_candidates(req, model, 4), {}
+    for r in lists.collect():
+        got.setdefault(r.request_id, []).append((r["rank"], r.item_id))
+    for i, user, exclude in asked:
+        has = {x for u, x, _ in owned if u == user} if exclude else set()
+        assert sorted(got[i]) == list(enumerate([x for x, *_ in pop if x not in has][:4], 1))
+    assert most_rows(lists) <= len(owned)
+
+
 def test_price_range_lookup_matches_brute_force(spark):
     rnd = random.Random(4)
     items = [(f"i{j}", rnd.choice([0.0, -1.0, rnd.uniform(0.01, 200)]), j + 1) for j in range(300)]
