@@ -1,6 +1,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from helpers import line, lines_df
 from tillwise.operators import features as FT
 from tillwise.operators.cleaning import clean_basic
@@ -73,3 +75,19 @@ def test_user_profiles_loyal_precedence(spark):
     prof = {r.user_id: r for r in FT.user_profiles(lines_df(spark, rows)).collect()}
     assert prof["b"].is_loyal and prof["b"].total_purchases == 1 and prof["b"].avg_item_price == 2.0
     assert not prof["n"].is_loyal and prof["n"].segment == "average"
+
+
+def test_index_ids_reads_the_lines_once(spark):
+    n = spark.sparkContext.accumulator(0)
+
+    def seen(at):
+        n.add(1)
+        return at
+
+    rows = [line(ts=dt.datetime(2025, 1, 1 + i % 9), user=f"u{i % 7}", item=f"I{i % 5}") for i in range(40)]
+    lines = lines_df(spark, rows).withColumn("ticket_datetime", F.udf(seen, "timestamp_ntz")("ticket_datetime"))
+    got = {(r.kind, r.id): r.idx for r in FT.index_ids(lines).collect()}
+    for kind, at in (("user", 4), ("item", 5)):
+        first = sorted((min(r[2] for r in rows if r[at] == x), x) for x in {r[at] for r in rows})
+        assert [got.pop((kind, x)) for _, x in first] == list(range(len(first)))
+    assert not got and n.value == len(rows)
