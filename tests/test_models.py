@@ -60,6 +60,15 @@ def test_copurchase_matches_line_pairs(spark):
             assert abs(got[(a, b)] - sim) < 1e-9
 
 
+def test_copurchase_pairs_numbers_and_orders_ties_by_id(spark, monkeypatch):
+    kinds, products = [], M.products_in_tiles
+    monkeypatch.setattr(M, "products_in_tiles", lambda tiles, *rest: kinds.append(tiles.schema["held"].dataType.elementType["item_id"].dataType) or products(tiles, *rest))
+    sims = M.copurchase_similarity(_signal_lines(spark, [["b", "10", "9", "B"]] * 3)).collect()
+    got = {a: [r.similar_item_id for r in sorted(sims, key=lambda r: r["rank"]) if r.item_id == a] for a in ("b", "10", "9", "B")}
+    assert got == {"b": ["10", "9", "B"], "10": ["9", "B", "b"], "9": ["10", "B", "b"], "B": ["10", "9", "b"]}
+    assert [k.simpleString() for k in kinds] == ["int"]
+
+
 def test_products_of_groups_in_several_lists(spark):
     rnd = random.Random(4)
     held = {(g, f"I{i}"): rnd.randint(1, 9) for g, n in (("large", 40), ("small", 4), ("single", 1)) for i in range(n)}
