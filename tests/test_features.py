@@ -91,3 +91,11 @@ def test_index_ids_reads_the_lines_once(spark):
         first = sorted((min(r[2] for r in rows if r[at] == x), x) for x in {r[at] for r in rows})
         assert [got.pop((kind, x)) for _, x in first] == list(range(len(first)))
     assert not got and n.value == len(rows)
+
+
+def test_index_ids_of_interactions_are_those_of_the_lines(spark):
+    rows = [line(ts=dt.datetime(2025, 1, 1 + i * 11 % 28), user=f"u{i * 5 % 7}", item=f"I{i % 5}") for i in range(40)]
+    lines = lines_df(spark, [*rows, line(ts=None, user="u0"), line(ts=None, user="late")]).withColumn("implicit_signal", F.lit(1.0))
+    pairs = FT.first_interactions(lines)
+    assert sorted(FT.index_ids(pairs).collect()) == sorted(FT.index_ids(lines).collect())
+    assert sorted(pairs.drop("ticket_datetime").collect()) == sorted(FT.interactions(lines).collect())
