@@ -4,6 +4,7 @@ import math
 from pyspark.sql import functions as F
 
 from helpers import line, lines_df
+from tillwise.functions.materialize import materialize
 from tillwise.operators import features as FT
 from tillwise.operators.cleaning import clean_basic
 
@@ -32,6 +33,19 @@ def test_signal_moves_the_lines_once(spark):
     assert len(dealt) == 1 and not moved
 
 
+def test_signal_of_stored_lines_moves_none_of_them(spark):
+    rows = [line(user=f"u{i % 5}", item=f"I{i % 3}", ticket=i, price=float(i % 7), units=i % 4) for i in range(40)] + [line(ticket=41)] * 2
+    lines = lines_df(spark, rows)
+    expect = sorted(FT.implicit_feedback(lines).collect())
+    stored = materialize(FT.training_lines(lines))
+    sent, paired = FT.stored_feedback(stored), FT.stored_feedback(stored, sent=0)
+    for got in (sent, paired):
+        found = sorted(got.collect())
+        assert [r[:-1] for r in found] == [r[:-1] for r in expect]
+        assert all(abs(a[-1] - b[-1]) < 1e-12 for a, b in zip(found, expect, strict=True))
+        assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repurchase_gaps(spark):
     rows = [
         line(user="u", item="A", ts=dt.datetime(2025, 1, 1, 23), ticket=1),
