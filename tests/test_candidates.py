@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -56,6 +57,37 @@ def test_als_candidates_match_brute_force(spark, monkeypatch):
     assert not [r for r in got if r.request_id == 200]
 
 
+def test_copurchase_candidates_match_brute_force(spark):
+    rnd = random.Random(5)
+    sims = {(f"i{a}", f"i{b}"): rnd.randint(1, 8) / 8 for a in range(12) for b in range(14) if rnd.random() < 0.4}
+    owned = [(f"u{i}", f"i{j}") for i in range(6) for j in range(16) if rnd.random() < 0.3]
+    model = Model.from_tables(
+        {
+            "similarity": spark.createDataFrame([(*k, v) for k, v in sims.items()], "item_id string, similar_item_id string, similarity double"),
+            "user_items": spark.createDataFrame(owned, "user_id string, item_id string"),
+            "item_confidence": spark.createDataFrame([(f"i{a}", 0.25) for a in range(12)], "item_id string, confidence double"),
+        }
+    )
+    req = spark.createDataFrame([(i, f"u{i % 7}") for i in range(9)], "request_id bigint, user_id string")
+    found = G.item_cf_candidates(req, model, 5)
+    got = {(r.request_id, r["rank"]): (r.item_id, r.score, r.hits, r.confidence) for r in found.collect()}
+    expect = {}
+    for i in range(9):
+        own, reached = {b for a, b in owned if a == f"u{i % 7}"}, {}
+        for (a, b), s in sims.items():
+            if a in own and b not in own:
+                reached.setdefault(b, []).append(s)
+        best = sorted((-sum(v) / len(v), b, len(v)) for b, v in reached.items())[:5]
+        for rank, (score, b, hits) in enumerate(best, 1):
+            expect[i, rank] = (b, -score, hits, (min(hits / 5, 1) + (0.25 if int(b[1:]) < 12 else 0.5)) / 2)
+    assert got == expect
+    # What a user's items reach is never moved one by one.
+    assert not re.search(r"hashpartitioning\(user_id#\d+, (item_id|number)#", found._jdf.queryExecution().executedPlan().toString())
+    _, lists = G.neighbour_lists(model.similarity)
+    sent, met = (G.neighbours_by_user(model.user_items, lists, n) for n in (1000, 0))
+    assert sorted(map(str, sent.collect())) == sorted(map(str, met.collect()))
+
+
 def test_length_bound_ends_a_search_early(spark, monkeypatch):
     for name, size in (("USER_BLOCK", 4), ("ITEM_BLOCK", 16), ("STEP", 8)):
         monkeypatch.setattr(factor_search, name, size)
