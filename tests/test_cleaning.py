@@ -113,3 +113,12 @@ def test_ingest_sheets_strict_typing(spark):
         (2, 20, dt.datetime(2025, 1, 5, 8, 15), None, "42", "B", None, None, "new"),
         (2, 21, None, 4.0, "42", "B", -1, 2.0, "new"),
     ]
+
+
+def test_dropping_zero_price_items_moves_no_lines(spark):
+    rows = [line(pos=i, item="A", price=2.0) for i in range(300)]
+    rows += [line(pos=i, item="free", price=0.0) for i in range(5)] + [line(item=None, price=0.0)]
+    kept = C.drop_zero_price_items(lines_df(spark, rows).repartition(4))
+    assert len([r for r in kept.collect() if r.item_id == "A"]) == 300
+    assert kept.filter("item_id is null").count() == 1 and kept.filter("item_id = 'free'").count() == 0
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
