@@ -26,3 +26,19 @@ def most_rows(df):
         most = max(most, rows.get().value() if rows.isDefined() else 0)
         steps += [step.children().apply(i) for i in range(step.children().size())]
     return most
+
+
+def most_moved(df):
+    """The most rows that any shuffle of a collected query's plan moved."""
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        rows = step.metrics().get("shuffleRecordsWritten")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+    return most

@@ -3,13 +3,15 @@
 import datetime as dt
 import random
 
-from helpers import line, lines_df
+from helpers import line, lines_df, most_moved
 from tillwise.operators import analytics as A
 from tillwise.operators import campaigns as CP
 from tillwise.operators import features as FT
 from tillwise.operators import pricing as P
 from tillwise.operators import segments as V
 
+T0 = dt.datetime(2025, 1, 1, 10)
+
 
 def day(n, hour=10):
     return dt.datetime(2025, 1, 1, hour) + dt.timedelta(days=n)
@@ -92,3 +94,15 @@ def test_extremes_and_counts(spark):
                                   "user_id string, user_type string, avg_item_price double, spending_segment string")
     got = sorted((r.end, r["rank"], r.user_id) for r in V.spending_extremes(tiers, 2).collect())
     assert got == [("highest", 1, "c"), ("highest", 2, "a"), ("lowest", 1, "a"), ("lowest", 2, "b")]
+
+
+def test_lines_of_a_hot_item_are_added_up_where_they_are(spark):
+    rows = [line(pos=i, ts=T0 + dt.timedelta(hours=i), item="bag", price=1.0 + i % 2, units=3 - 2 * (i % 2)) for i in range(400)]
+    lines = lines_df(spark, rows).coalesce(1)
+    elasticity = P.item_elasticity(lines, P.price_variation(lines))
+    assert [(r.item_id, r.num_purchases) for r in elasticity.collect()] == [("bag", 400)]
+    assert most_moved(elasticity) <= 4
+    bought = spark.createDataFrame([(f"u{i}", "bag", T0) for i in range(300)], "user_id string, item_id string, last_purchase timestamp_ntz")
+    alerts = CP.deal_alerts(lines, elasticity, bought.coalesce(1), T0 + dt.timedelta(hours=398))
+    assert {(r.current_price, r.avg_price) for r in alerts.collect()} == {(1.0, 1.5)}
+    assert alerts.count() == 300 and most_moved(alerts) <= 4

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.exprs import days_between
+from tillwise.functions.materialize import send_if_small
 from tillwise.functions.ranks import asc, exact_quantiles, ordered_index
 from tillwise.operators.features import repurchase_cycles, training_lines
 from tillwise.operators.pricing import loyal_priced_lines
@@ -44,10 +45,11 @@ def deal_alerts(lines: DataFrame, elasticity: DataFrame, purchases: DataFrame, a
     seen = loyal_priced_lines(lines).filter(
         F.col("units_sold").isNotNull() & (F.col("ticket_datetime") <= F.lit(as_of).cast("timestamp_ntz"))
     )
-    latest = seen.join(sensitive.select("item_id"), "item_id", "left_semi").groupBy("item_id").agg(
+    latest = seen.groupBy("item_id").agg(
         (-F.max(F.struct("ticket_datetime", (-F.col("item_price")).alias("p")))["p"]).alias("current_price")
     )
-    deals = latest.join(sensitive, "item_id").filter("current_price < avg_price")
+    # Sent to the purchases: those of a hot item don't meet in one task.
+    deals = send_if_small(latest.join(sensitive, "item_id").filter("current_price < avg_price"))
     return purchases.join(deals, "item_id").select(
         "user_id",
         "item_id",

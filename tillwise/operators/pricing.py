@@ -289,7 +289,8 @@ def price_units_crosstab(lines: DataFrame) -> DataFrame:
 def item_elasticity(lines: DataFrame, variation: DataFrame, min_lines: int = 10) -> DataFrame:
     """Elasticity estimate r * cv(units) / cv(price) per loyal item with variable prices."""
     variable = variation.filter(F.col("price_type") == "Variable").select("item_id")
-    pu = price_unit_lines(lines).filter(F.col("item_id").isNotNull()).join(variable, "item_id", "left_semi")
+    # Lines are added up before items are chosen, so that a hot item's lines don't meet in one task.
+    pu = price_unit_lines(lines).filter(F.col("item_id").isNotNull())
     per_item = pu.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("num_purchases"),
         F.avg("price").alias("avg_price"),
@@ -299,7 +300,7 @@ def item_elasticity(lines: DataFrame, variation: DataFrame, min_lines: int = 10)
         F.stddev_samp("units").alias("_su"),
         pearson("price", "units").alias("correlation"),
     )
-    kept = per_item.filter(
+    kept = per_item.join(variable, "item_id", "left_semi").filter(
         (F.col("num_purchases") >= min_lines) & (F.col("price_range") >= 0.1) & (F.col("_sp") > 0) & (F.col("_su") > 0)
     )
     cv_p = F.try_divide(F.col("_sp"), F.col("avg_price"))
