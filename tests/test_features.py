@@ -3,7 +3,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from helpers import line, lines_df
+from helpers import line, lines_df, most_rows
 from tillwise.functions.materialize import materialize
 from tillwise.operators import features as FT
 from tillwise.operators.cleaning import clean_basic
@@ -113,3 +113,10 @@ def test_index_ids_of_interactions_are_those_of_the_lines(spark):
     pairs = FT.first_interactions(lines)
     assert sorted(FT.index_ids(pairs).collect()) == sorted(FT.index_ids(lines).collect())
     assert sorted(pairs.drop("ticket_datetime").collect()) == sorted(FT.interactions(lines).collect())
+
+
+def test_training_set_features_read_the_lines_once(spark):
+    lines = lines_df(spark, [line(pos=i, user=f"u{i % 3}", item=f"I{i % 2}", price=float(i)) for i in range(60)])
+    for features, rows in ((FT.user_features(lines), 3),):
+        assert len(features.collect()) == rows
+        assert most_rows(features) <= rows
