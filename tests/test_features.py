@@ -117,6 +117,6 @@ def test_index_ids_of_interactions_are_those_of_the_lines(spark):
 
 def test_training_set_features_read_the_lines_once(spark):
     lines = lines_df(spark, [line(pos=i, user=f"u{i % 3}", item=f"I{i % 2}", price=float(i)) for i in range(60)])
-    for features, rows in ((FT.user_features(lines), 3),):
+    for features, rows in ((FT.user_features(lines), 3), (FT.item_features(lines), 2)):
         assert len(features.collect()) == rows
         assert most_rows(features) <= rows
