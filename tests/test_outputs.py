@@ -83,3 +83,11 @@ def test_splits_cut_by_row(spark):
     for size, n_test in ((0.2, 5), (0.01, 1), (1.0, 21)):
         once, again = (sorted((r.ticket_number, r.split) for r in FT.random_split(x, size).collect()) for x in (lines, lines.repartition(4)))
         assert once == again and len(once) == 21 and sum(s == "test" for _, s in once) == n_test
+
+
+def test_user_profiles_read_only_stored_columns_of_cleaned_lines(spark, scratch):
+    rows = [line(ticket=i, user=f"u{i % 2}", price=float(i % 2), user_type=["new", "loyal"][i % 2]) for i in range(8)]
+    lines_df(spark, [*rows, rows[0]]).write.parquet(f"{scratch}/pos_lines.parquet")
+    profiles = Q.user_profiles(spark, scratch)
+    assert sorted((r.user_id, r.is_loyal, r.total_purchases) for r in profiles.collect()) == [("u0", False, 4), ("u1", True, 4)]
+    assert "ticket_amount" not in profiles._jdf.queryExecution().toString()
