@@ -2,7 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import line, lines_df
+from helpers import line, lines_df, most_moved
+from tillwise.operators import analytics as A
 from tillwise.operators import cleaning as C
 
 NOW = dt.datetime(2026, 1, 3, 12, 0)
@@ -122,3 +123,10 @@ def test_dropping_zero_price_items_moves_no_lines(spark):
     assert len([r for r in kept.collect() if r.item_id == "A"]) == 300
     assert kept.filter("item_id is null").count() == 1 and kept.filter("item_id = 'free'").count() == 0
     assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_receipt_sizes_need_no_shuffle_of_lines(spark):
+    lines = lines_df(spark, [line(pos=i, ticket=i % 3, price=float(i)) for i in range(300)]).coalesce(1)
+    sizes = A.basket_size_histogram(C.drop_zero_price_items(lines))
+    assert sum(r["count"] for r in sizes.collect()) == 3
+    assert most_moved(sizes) <= 50  # one row for each bin
